@@ -19,7 +19,7 @@ from keyedflow.operators.scan import DEFAULT_SEQ_BLOCK, Scan, keyed_scan, seq_bl
 
 # Sum temperatures exactly as decimals so the running average, and whether it
 # changed, do not depend on the order in which partial sums are combined.
-_EXACT = "decimal(38,9)"
+_EXACT = "decimal(38,6)"
 
 
 def count_changelog(
@@ -49,30 +49,30 @@ def average_changelog(
     block_size: int = DEFAULT_SEQ_BLOCK,
 ) -> DataFrame:
     """(seq, is_add, key, avg_temp): the running average as a changelog; a
-    row whose new average equals the previous one emits nothing."""
+    row whose new average equals the previous one emits nothing.
+
+    Sums are exact decimals, so "equal" is decided exactly: the average is
+    unchanged iff ``value * n_before == sum_before``.
+    """
     v = F.col(value).cast(_EXACT)
-    one = F.lit(1).cast("long")
     scanned = keyed_scan(
-        df,
+        df.withColumn("_v", v),
         [key],
         [order],
-        [
-            Scan("_s", "sum", v),
-            Scan("_n", "sum", one),
-            Scan("_ps", "sum", v, True),
-            Scan("_pn", "sum", one, True),
-        ],
+        [Scan("_s", "sum", F.col("_v")), Scan("_n", "sum", F.lit(1).cast("long"))],
         seq_blocks(order, block_size),
     )
-    new = (F.col("_s") / F.col("_n")).cast("double")
-    old = (F.col("_ps") / F.col("_pn")).cast("double")
-    with_avgs = scanned.select(order, key, new.alias("_new"), old.alias("_old"))
+    ps = F.col("_s") - F.col("_v")
+    pn = F.col("_n") - F.lit(1)
+    new = F.col("_s").cast("double") / F.col("_n")
+    old = F.when(pn > 0, ps.cast("double") / pn)
+    same = (pn > 0) & (F.col("_v") * pn.cast("decimal(20,0)") == ps)
     msgs = F.array(
-        F.struct(F.lit(False).alias("is_add"), F.col("_old").alias("avg_temp")),
-        F.struct(F.lit(True).alias("is_add"), F.col("_new").alias("avg_temp")),
+        F.struct(F.lit(False).alias("is_add"), old.alias("avg_temp")),
+        F.struct(F.lit(True).alias("is_add"), new.alias("avg_temp")),
     )
     return (
-        with_avgs.where(F.col("_old").isNull() | (F.col("_old") != F.col("_new")))
+        scanned.where(~same)
         .select(order, key, F.explode(msgs).alias("m"))
         .where(F.col("m.is_add") | F.col("m.avg_temp").isNotNull())
         .select(order, "m.is_add", key, "m.avg_temp")
@@ -95,7 +95,7 @@ def running_top2(
     """
     blk = seq_blocks(order, block_size)
     first = keyed_scan(df, [key], [order], [Scan("_before_max", "max", F.col(value), True)], blk)
-    second_candidate = F.least(F.col(value), F.col("_before_max"))
+    second_candidate = F.when(F.col("_before_max").isNotNull(), F.least(F.col(value), F.col("_before_max")))
     return keyed_scan(
         first,
         [key],

@@ -85,3 +85,72 @@ def keyed_reduce_state(spark: SparkSession, folder: str) -> DataFrame:
     return rolling.rolling_extremes(r, exclusive=True).select(
         "seq", "sensor_id", "prior_max_event_s", "prior_min_temperature"
     )
+
+
+# Reference SQL (DuckDB dialect) with plain per-sensor window functions.
+_DUCK_USABLE = (
+    "SELECT * FROM readings WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL "
+    "AND NOT (CAST(temperature AS VARCHAR) = 'nan')"
+)
+
+JUMPS_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}), p AS (SELECT seq, sensor_id, temperature, "
+    "lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq) AS previous FROM k) "
+    "SELECT seq, sensor_id, previous, temperature AS current FROM p "
+    "WHERE previous IS NOT NULL AND abs(temperature - previous) > 10.0"
+)
+
+SEEDED_JUMPS_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}), p AS (SELECT seq, sensor_id, temperature, "
+    "lag(temperature, 1, 0.0) OVER (PARTITION BY sensor_id ORDER BY seq) AS previous FROM k) "
+    "SELECT seq, sensor_id, previous, temperature AS current FROM p WHERE abs(temperature - previous) > 10.0"
+)
+
+SUSTAINED_RISES_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}), p AS (SELECT *, coalesce(temperature > lag(temperature) OVER "
+    "(PARTITION BY sensor_id ORDER BY seq), false) AS rise FROM k), "
+    "r AS (SELECT *, sum(CASE WHEN rise THEN 0 ELSE 1 END) OVER (PARTITION BY sensor_id ORDER BY seq "
+    "ROWS UNBOUNDED PRECEDING) AS run FROM p), "
+    "s AS (SELECT sensor_id, run, arg_min(arrival_ts, seq) AS c FROM r WHERE rise GROUP BY sensor_id, run), "
+    "n AS (SELECT sensor_id, run - 1 AS run, arrival_ts AS ended FROM r WHERE NOT rise) "
+    "SELECT s.sensor_id, s.c + INTERVAL 10 SECOND AS alert_ts, "
+    "'传感器' || s.sensor_id || '温度连续10秒上升' AS message FROM s LEFT JOIN n USING (sensor_id, run) "
+    "WHERE n.ended IS NULL OR n.ended >= s.c + INTERVAL 10 SECOND"
+)
+
+DAILY_ALERT_COUNTS_REFERENCE_SQL = (
+    "WITH j AS (" + JUMPS_REFERENCE_SQL + "), r AS (" + SUSTAINED_RISES_REFERENCE_SQL + "), "
+    "u AS (SELECT j.sensor_id, strftime(make_timestamp(x.event_s * 1000000), '%Y-%m-%d') AS day, 1 AS jj, 0 AS rr "
+    "FROM j JOIN readings x ON x.seq = j.seq "
+    "UNION ALL SELECT sensor_id, strftime(alert_ts AT TIME ZONE 'UTC', '%Y-%m-%d'), 0, 1 FROM r) "
+    "SELECT sensor_id, day, sum(jj)::BIGINT AS jumps, sum(rr)::BIGINT AS rises FROM u GROUP BY sensor_id, day"
+)
+
+PREVIOUS_VALUE_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}) SELECT seq, sensor_id, temperature, lag(temperature) OVER "
+    "(PARTITION BY sensor_id ORDER BY seq) AS previous FROM k"
+)
+
+LAST_FIVE_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}) SELECT seq, sensor_id, list(temperature) OVER (PARTITION BY sensor_id "
+    "ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS history FROM k"
+)
+
+LATEST_BY_DAY_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}), d AS (SELECT sensor_id, strftime(make_timestamp(event_s * 1000000), '%Y-%m-%d') AS day, "
+    "arg_max(temperature, seq) AS t FROM k GROUP BY ALL) "
+    "SELECT sensor_id, map_from_entries(list({'k': day, 'v': t} ORDER BY day)) AS latest_by_day FROM d GROUP BY sensor_id"
+)
+
+PRIOR_REDUCE_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}) SELECT seq, sensor_id, max(event_s) OVER w AS prior_max_event_s, "
+    "min(temperature) OVER w AS prior_min_temperature FROM k "
+    "WINDOW w AS (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+)
+
+NO_FOLLOWUP_REFERENCE_SQL = (
+    "WITH k AS (SELECT seq, sensor_id, event_s, lead(event_s) OVER (PARTITION BY sensor_id ORDER BY event_s, seq) AS nx "
+    "FROM readings WHERE sensor_id IS NOT NULL) "
+    "SELECT seq, sensor_id, event_s, make_timestamp((event_s + 60) * 1000000) AS due_ts FROM k "
+    "WHERE nx IS NULL OR nx - event_s > 60"
+)

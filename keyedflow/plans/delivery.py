@@ -97,3 +97,45 @@ def upsert_count_documents(spark: SparkSession, folder: str) -> DataFrame:
 def bucketed_hourly_text(spark: SparkSession, folder: str) -> DataFrame:
     """(bucket, line): record text of each reading under its arrival hour."""
     return bucketed_reading_lines(readings(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) of the delivered rows and final store contents.
+LATEST_TEMP_TABLE_REFERENCE_SQL = (
+    "WITH l AS (SELECT sensor_id AS id, arg_max(temperature, seq) AS t FROM readings WHERE sensor_id IS NOT NULL "
+    "AND temperature IS NOT NULL AND NOT (CAST(temperature AS VARCHAR) = 'nan') GROUP BY sensor_id) "
+    "SELECT coalesce(l.id, s.id) AS id, CASE WHEN l.id IS NOT NULL THEN l.t ELSE s.temp END AS temp "
+    "FROM sensor_temp s FULL OUTER JOIN l ON s.id = l.id"
+)
+
+SENSOR_COUNTS_REFERENCE_SQL = (
+    "SELECT sensor_id AS id, count(*)::BIGINT AS cnt FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id"
+)
+
+_JVM_NUMBER = (
+    "CASE WHEN (CAST(t AS VARCHAR) = 'nan') THEN 'NaN' WHEN t = 'inf'::DOUBLE THEN 'Infinity' "
+    "WHEN t = '-inf'::DOUBLE THEN '-Infinity' ELSE CAST(t AS VARCHAR) END"
+)
+
+HASH_FIELDS_REFERENCE_SQL = (
+    f"SELECT 'sensor_temp' AS hash, field, {_JVM_NUMBER} AS value FROM (SELECT sensor_id AS field, "
+    "arg_max(temperature, seq) AS t FROM readings WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL "
+    "GROUP BY sensor_id)"
+)
+
+READING_DOCUMENTS_REFERENCE_SQL = (
+    f"WITH k AS (SELECT seq, sensor_id, event_s, temperature AS t FROM readings "
+    "WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL), "
+    f"d AS (SELECT seq::VARCHAR AS doc_id, sensor_id AS id, {_JVM_NUMBER} AS temp_text, event_s::VARCHAR AS ts_text FROM k) "
+    "SELECT doc_id, id, temp_text AS temperature, ts_text AS timestamp FROM d"
+)
+
+COUNT_DOCUMENTS_REFERENCE_SQL = (
+    "SELECT sensor_id AS doc_id, '{\"id\":' || to_json(sensor_id)::VARCHAR || ',\"cnt\":' || count(*)::VARCHAR || '}' "
+    "AS source FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id"
+)
+
+HOURLY_BUCKET_LINES_REFERENCE_SQL = (
+    "SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS bucket, "
+    f"'SensorReading(' || sensor_id || ',' || event_s::VARCHAR || ',' || {_JVM_NUMBER} || ')' AS line "
+    "FROM (SELECT *, temperature AS t FROM readings WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL)"
+)

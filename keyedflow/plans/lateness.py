@@ -75,3 +75,60 @@ def windowed_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "main": lateness.window_firings(labelled),
         "late": lateness.late_rows(labelled, _READING_COLUMNS),
     }
+
+
+# Reference SQL (DuckDB dialect): the watermark is a prefix maximum over
+# arrival order, across all sensors.
+_CLASSES = (
+    "WITH k AS (SELECT * FROM readings WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL "
+    "AND NOT (CAST(temperature AS VARCHAR) = 'nan')), "
+    "m AS (SELECT *, max({advance}) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx, "
+    "event_s - event_s % 15 + 15 AS e FROM k), "
+    "c AS (SELECT *, mx - {bound} AS mark, CASE WHEN mx IS NULL OR mx - {bound} < e THEN 'on_time' "
+    "WHEN mx - {bound} < e + 60 THEN 'late_accepted' ELSE 'too_late' END AS class FROM m) "
+)
+
+
+def _classes_sql(bound: int, advance: str = "event_s", wm: str | None = None) -> str:
+    wm = wm or f"make_timestamp((mx - {bound}) * 1000000)"
+    return _CLASSES.format(bound=bound, advance=advance) + (
+        f"SELECT seq, sensor_id, make_timestamp(e * 1000000) AS window_end, {wm} AS wm, class FROM c"
+    )
+
+
+LATENESS_3S_REFERENCE_SQL = _classes_sql(3)
+ASCENDING_WATERMARK_REFERENCE_SQL = _classes_sql(0, wm="make_timestamp(mx * 1000000 - 1000)")
+PERIODIC_WATERMARK_REFERENCE_SQL = _classes_sql(60)
+PUNCTUATED_WATERMARK_REFERENCE_SQL = _classes_sql(
+    60, advance="CASE WHEN sensor_id = 'sensor_1' THEN event_s END"
+)
+
+LATE_ROWS_REFERENCE_SQL = _CLASSES.format(bound=3, advance="event_s") + (
+    "SELECT seq, sensor_id, event_s, temperature, arrival_ts FROM c WHERE class = 'too_late'"
+)
+
+FINAL_WINDOWS_REFERENCE_SQL = _CLASSES.format(bound=3, advance="event_s") + (
+    "SELECT sensor_id, make_timestamp((e - 15) * 1000000) AS window_start, max(event_s) AS max_event_s, "
+    "min(temperature) AS min_temperature FROM c WHERE class <> 'too_late' GROUP BY sensor_id, e"
+)
+
+WINDOW_FIRINGS_REFERENCE_SQL = _CLASSES.format(bound=3, advance="event_s") + (
+    ", o AS (SELECT sensor_id, e, max(event_s) AS mx0, min(temperature) AS mn0 FROM c "
+    "WHERE class = 'on_time' GROUP BY sensor_id, e), "
+    "l AS (SELECT sensor_id, e, seq, row_number() OVER w AS firing, max(event_s) OVER w AS lmx, "
+    "min(temperature) OVER w AS lmn FROM c WHERE class = 'late_accepted' "
+    "WINDOW w AS (PARTITION BY sensor_id, e ORDER BY seq ROWS UNBOUNDED PRECEDING)) "
+    "SELECT sensor_id, make_timestamp((e - 15) * 1000000) AS window_start, 0 AS firing, NULL::BIGINT AS trigger_seq, "
+    "mx0 AS max_event_s, mn0 AS min_temperature FROM o "
+    "UNION ALL SELECT l.sensor_id, make_timestamp((l.e - 15) * 1000000), l.firing::INTEGER, l.seq, "
+    "greatest(l.lmx, o.mx0), least(l.lmn, o.mn0) FROM l LEFT JOIN o ON o.sensor_id = l.sensor_id AND o.e = l.e"
+)
+
+LATE_ARRIVAL_REPORT_REFERENCE_SQL = _CLASSES.format(bound=3, advance="event_s") + (
+    "SELECT make_timestamp((event_s - event_s % 3600) * 1000000) AS hour_start, "
+    "count(*) FILTER (WHERE class = 'on_time')::BIGINT AS on_time, "
+    "count(*) FILTER (WHERE class = 'late_accepted')::BIGINT AS late_accepted, "
+    "count(*) FILTER (WHERE class = 'too_late')::BIGINT AS too_late, "
+    "max((epoch_us(arrival_ts) - event_s * 1000000) / 1000000.0) AS max_delay_s "
+    "FROM c GROUP BY event_s - event_s % 3600"
+)

@@ -76,3 +76,33 @@ def select_filter_proctime(spark: SparkSession, folder: str, key: str = "sensor_
 
 
 SELECT_FILTER_PROCTIME_SQL = "SELECT seq, sensor_id, temperature, pt FROM {view} WHERE sensor_id = '{key}'"
+
+
+# Reference SQL (DuckDB dialect).  DuckDB orders NaN above every number, so
+# "above the threshold" excludes NaN explicitly, as the jobs do.
+PREFIX_FILTER_REFERENCE_SQL = (
+    "SELECT seq, sensor_id, event_s, temperature, arrival_ts FROM readings WHERE starts_with(sensor_id, 'sensor_1')"
+)
+
+LABELS_REFERENCE_SQL = "SELECT seq, sensor_id || ' temperature' AS label FROM readings"
+
+_HIGH = "coalesce(temperature > 30.0 AND NOT (CAST(temperature AS VARCHAR) = 'nan'), false)"
+
+ROUTES_REFERENCE_SQL = (
+    f"SELECT seq, CASE WHEN {_HIGH} THEN 'major' ELSE 'minor' END AS route, sensor_id, event_s, temperature "
+    "FROM readings"
+)
+
+TAG_SELECTIONS_REFERENCE_SQL = (
+    f"SELECT CASE WHEN {_HIGH} THEN 'high' ELSE 'low' END AS stream, seq, sensor_id, temperature FROM readings "
+    "UNION ALL SELECT 'all', seq, sensor_id, temperature FROM readings"
+)
+
+WARNING_HEALTHY_REFERENCE_SQL = (
+    f"SELECT seq, sensor_id, CASE WHEN {_HIGH} THEN temperature END AS temperature, "
+    f"CASE WHEN {_HIGH} THEN 'warning' ELSE 'healthy' END AS status FROM readings"
+)
+
+ONE_SENSOR_PROCTIME_REFERENCE_SQL = (
+    "SELECT seq, sensor_id, temperature, arrival_ts AS pt FROM readings WHERE sensor_id = 'sensor_1'"
+)

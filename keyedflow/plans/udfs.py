@@ -49,3 +49,25 @@ SPLIT_ID_WORDS_SQL = (
     "SELECT r.seq, w.pos, r.sensor_id, w.word, w.word_length "
     "FROM readings r, LATERAL split_words(r.sensor_id, '_') w"
 )
+
+
+# Reference SQL (DuckDB dialect): the hash over UTF-16 units built from code points.
+SCALED_HASH_REFERENCE_SQL = (
+    "WITH u AS (SELECT seq, sensor_id, flatten(list_transform(regexp_extract_all(sensor_id, '(?s).'), "
+    "lambda ch: CASE WHEN unicode(ch) > 65535 THEN [55296 + ((unicode(ch) - 65536) >> 10), "
+    "56320 + ((unicode(ch) - 65536) & 1023)] ELSE [unicode(ch)] END)) AS units FROM readings), "
+    "h AS (SELECT seq, sensor_id, list_reduce(list_prepend(0::BIGINT, list_transform(units, lambda x: x::BIGINT)), "
+    "lambda acc, x: (acc * 31 + x) % 4294967296) AS h FROM u), "
+    "s AS (SELECT seq, sensor_id, (((h * 666 - 1000) % 4294967296) + 4294967296) % 4294967296 AS x FROM h) "
+    "SELECT seq, sensor_id, CASE WHEN sensor_id IS NULL THEN NULL WHEN x >= 2147483648 THEN x - 4294967296 "
+    "ELSE x END::INTEGER AS id_hash, sensor_id || '大力出奇迹！' AS id_suffixed FROM s"
+)
+
+SPLIT_WORDS_REFERENCE_SQL = (
+    "WITH p AS (SELECT seq, sensor_id, CASE WHEN sensor_id = '' THEN [''] "
+    "WHEN regexp_replace(sensor_id, '_+$', '') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(regexp_replace(sensor_id, '_+$', ''), '_') END AS words "
+    "FROM readings WHERE sensor_id IS NOT NULL) "
+    "SELECT seq, generate_subscripts(words, 1)::INTEGER AS pos, sensor_id, unnest(words) AS word, "
+    "len(regexp_extract_all(unnest(words), '(?s).'))::INTEGER AS word_length FROM p"
+)

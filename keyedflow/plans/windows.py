@@ -101,3 +101,77 @@ def over_last_three_rows_sql(spark: SparkSession, folder: str) -> DataFrame:
     """``over_last_three_rows`` as SQL with a named window."""
     readings(spark, folder).createOrReplaceTempView("readings_rows")
     return spark.sql(OVER_LAST_THREE_ROWS_SQL.format(view="readings_rows"))
+
+
+# Reference SQL (DuckDB dialect) with integer window arithmetic on epoch seconds.
+_DUCK_USABLE = (
+    "SELECT * FROM readings WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL "
+    "AND NOT (CAST(temperature AS VARCHAR) = 'nan')"
+)
+
+TUMBLING_10S_REFERENCE_SQL = (
+    "SELECT sensor_id, make_timestamp((event_s - event_s % 10 + 10) * 1000000) AS window_end, "
+    "count(*)::BIGINT AS cnt, avg(CASE WHEN NOT (CAST(temperature AS VARCHAR) = 'nan') THEN temperature END) AS temp_avg, "
+    "make_timestamp(min(event_s) * 1000000) AS ts_min FROM readings WHERE sensor_id IS NOT NULL "
+    "GROUP BY sensor_id, event_s - event_s % 10"
+)
+
+SLIDING_15S_BY_5S_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}), e AS (SELECT *, event_s - event_s % 5 - d AS ws FROM k, "
+    "(VALUES (0), (5), (10)) o(d)) "
+    "SELECT sensor_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 15) * 1000000) AS window_end, "
+    "max(event_s) AS max_event_s, min(temperature) AS min_temperature FROM e GROUP BY sensor_id, ws"
+)
+
+_CLOCK_US = "(epoch_us(arrival_ts))"
+
+TUMBLING_OFFSET_CLOCK_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}), e AS (SELECT *, {_CLOCK_US} - (({_CLOCK_US} - 3000000) % 15000000 + 15000000) % 15000000 AS ws FROM k) "
+    "SELECT sensor_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS window_end, "
+    "max(event_s) AS max_event_s, min(temperature) AS min_temperature FROM e GROUP BY sensor_id, ws"
+)
+
+SLIDING_OFFSET_CLOCK_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}), b AS (SELECT *, {_CLOCK_US} - (({_CLOCK_US} - 3000000) % 5000000 + 5000000) % 5000000 AS s0 FROM k), "
+    "e AS (SELECT *, s0 - d AS ws FROM b, (VALUES (0), (5000000), (10000000)) o(d)) "
+    "SELECT sensor_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS window_end, "
+    "max(event_s) AS max_event_s, min(temperature) AS min_temperature FROM e GROUP BY sensor_id, ws"
+)
+
+LOCAL_MIDNIGHT_DAYS_REFERENCE_SQL = (
+    f"WITH e AS (SELECT *, {_CLOCK_US} - (({_CLOCK_US} - 57600000000) % 86400000000 + 86400000000) % 86400000000 AS ws "
+    "FROM readings WHERE sensor_id IS NOT NULL) "
+    "SELECT sensor_id, make_timestamp(ws) AS window_start, count(*)::BIGINT AS cnt, "
+    "min(CASE WHEN NOT (CAST(temperature AS VARCHAR) = 'nan') THEN temperature END) AS min_temperature, "
+    "max(CASE WHEN NOT (CAST(temperature AS VARCHAR) = 'nan') THEN temperature END) AS max_temperature FROM e GROUP BY sensor_id, ws"
+)
+
+SESSIONS_30S_REFERENCE_SQL = (
+    "WITH k AS (SELECT *, lag(event_s) OVER (PARTITION BY sensor_id ORDER BY event_s, seq) AS p "
+    "FROM readings WHERE sensor_id IS NOT NULL), "
+    "g AS (SELECT *, sum(CASE WHEN p IS NULL OR event_s - p > 30 THEN 1 ELSE 0 END) OVER "
+    "(PARTITION BY sensor_id ORDER BY event_s, seq ROWS UNBOUNDED PRECEDING) AS sid FROM k) "
+    "SELECT sensor_id, make_timestamp(min(event_s) * 1000000) AS session_start, "
+    "make_timestamp((max(event_s) + 30) * 1000000) AS session_end, count(*)::BIGINT AS cnt, "
+    "min(CASE WHEN NOT (CAST(temperature AS VARCHAR) = 'nan') THEN temperature END) AS min_temperature, "
+    "max(CASE WHEN NOT (CAST(temperature AS VARCHAR) = 'nan') THEN temperature END) AS max_temperature FROM g GROUP BY sensor_id, sid"
+)
+
+COUNT_WINDOWS_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}), n AS (SELECT *, (row_number() OVER (PARTITION BY sensor_id ORDER BY seq) - 1) // 3 + 1 AS g FROM k) "
+    "SELECT sensor_id, g::BIGINT AS group_no, max(seq) AS last_seq, max(event_s) AS max_event_s, "
+    "min(temperature) AS min_temperature FROM n GROUP BY sensor_id, g HAVING count(*) = 3"
+)
+
+WINDOW_MIN_BY_REFERENCE_SQL = (
+    f"WITH k AS ({_DUCK_USABLE}) SELECT sensor_id, make_timestamp((event_s - event_s % 15) * 1000000) AS window_start, "
+    "arg_min(seq, {'t': temperature, 's': seq}) AS seq, arg_min(event_s, {'t': temperature, 's': seq}) AS event_s, "
+    "min(temperature) AS temperature FROM k GROUP BY sensor_id, event_s - event_s % 15"
+)
+
+LAST_THREE_ROWS_REFERENCE_SQL = (
+    "SELECT seq, sensor_id, make_timestamp(event_s * 1000000) AS ts, count(*) OVER w AS cnt, "
+    "avg(CASE WHEN NOT (CAST(temperature AS VARCHAR) = 'nan') THEN temperature END) OVER w AS temp_avg FROM readings "
+    "WHERE sensor_id IS NOT NULL "
+    "WINDOW w AS (PARTITION BY sensor_id ORDER BY event_s, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"
+)
