@@ -184,18 +184,20 @@ def keyed_tail(
     base = _with_block(df, block).withColumn("_kf_v", F.struct(value.alias("v")))
     part = keys + [_BLK]
     w_in = Window.partitionBy(*part).orderBy(*order)
-    within = base.select(
-        "*",
-        F.collect_list("_kf_v").over(w_in.rowsBetween(-n, -1)).alias("_kf_within"),
+    # In-block predecessors by offset (cheap lag frames); a missing row is a
+    # null struct and is dropped, a null value is a struct holding null.
+    lags = F.array(*[F.lag("_kf_v", k).over(w_in) for k in range(n, 0, -1)])
+    within = base.select("*", F.filter(lags, lambda x: x.isNotNull()).alias("_kf_within"))
+    # A block's tail is its last row's predecessors plus that row.  The
+    # grouping reuses the window's partitioning on (key, block): no shuffle.
+    last = within.groupBy(*part).agg(
+        F.max(
+            F.struct(*[F.col(c) for c in order], F.concat("_kf_within", F.array("_kf_v")).alias("t"))
+        ).alias("_kf_last")
     )
-    w_desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
-    order_struct = F.struct(*[F.col(c) for c in order])
-    tails = (
-        base.select(*part, order_struct.alias("_kf_o"), "_kf_v", F.row_number().over(w_desc).alias("_kf_r"))
-        .where(F.col("_kf_r") <= n)
-        .groupBy(*part)
-        .agg(F.sort_array(F.collect_list(F.struct("_kf_o", "_kf_v"))).alias("_kf_tail"))
-        .select(*part, F.transform("_kf_tail", lambda x: x["_kf_v"]).alias("_kf_tail"))
+    full = F.col("_kf_last")["t"]
+    tails = last.select(
+        *part, F.slice(full, F.greatest(F.size(full) - F.lit(n) + F.lit(1), F.lit(1)), n).alias("_kf_tail")
     )
     w_blk = (
         Window.partitionBy(*keys).orderBy(_BLK) if keys else Window.orderBy(_BLK)

@@ -13,13 +13,21 @@ from keyedflow.sources import readings
 def id_hash_and_suffix(spark: SparkSession, folder: str, factor: int = 666) -> DataFrame:
     """Scaled 32-bit string hash and constant suffix of every reading's id."""
     register_functions(spark, factor)
-    r = readings(spark, folder)
-    return r.select(
-        "seq",
-        "sensor_id",
-        string_hash("sensor_id", factor).alias("id_hash"),
-        append_suffix("sensor_id").alias("id_suffixed"),
+    r = readings(spark, folder).select("seq", "sensor_id")
+    # The functions depend on the id only: evaluate them once per distinct id
+    # (a partial aggregate, a few rows per task) and join the results back.
+    # Adaptive execution broadcasts the per-id table when it is small.
+    per_id = (
+        r.select("sensor_id")
+        .where(F.col("sensor_id").isNotNull())
+        .distinct()
+        .select(
+            "sensor_id",
+            string_hash("sensor_id", factor).alias("id_hash"),
+            append_suffix("sensor_id").alias("id_suffixed"),
+        )
     )
+    return r.join(per_id, on="sensor_id", how="left").select("seq", "sensor_id", "id_hash", "id_suffixed")
 
 
 # The same job through the registered SQL functions.

@@ -45,3 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/keyedflow/{purpose}/{uuid.uuid4().hex}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB: required by ``transformWithState``
+    (value, list and map state) and it spills large state to local disk
+    instead of holding it on the executor heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

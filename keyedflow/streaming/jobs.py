@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyedflow.operators.rolling import usable
 from keyedflow.operators.text import tokens
 from keyedflow.operators.windows import tumbling_stats, with_event_time
+from keyedflow.session import use_rocksdb_state
 from keyedflow.sinks.upserts import upsert_rows
 from keyedflow.sources.parsing import parse_topic_messages
 from keyedflow.streaming.processors import JUMP_ALERT_SCHEMA, JumpAlertProcessor
@@ -132,6 +133,7 @@ def topic_ingest_query(
 
 def jump_alert_query(readings: DataFrame, output: str, checkpoint: str, threshold: float = 10.0):
     """Jump alerts with the last temperature per sensor in keyed state."""
+    use_rocksdb_state(readings.sparkSession)
     alerts = (
         usable(readings)
         .select("seq", "sensor_id", "temperature")

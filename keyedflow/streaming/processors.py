@@ -100,14 +100,14 @@ class SensorDigestProcessor(StatefulProcessor):
             return
         cnt, last, due = self.stats.get() if self.stats.exists() else (0, None, None)
         recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
-        max_event = None
-        for seq, ev, temp in zip(pdf["seq"].tolist(), pdf["event_s"].tolist(), pdf["temperature"].tolist()):
-            cnt += 1
-            last = temp
-            recent = (recent + [temp])[-self.n:]
-            day = pd.Timestamp(ev, unit="s", tz="UTC").strftime("%Y-%m-%d")
-            self.by_day.updateValue((day,), (temp,))
-            max_event = ev if max_event is None else max(max_event, ev)
+        temps = pdf["temperature"].astype(float)
+        cnt += len(pdf)
+        last = float(temps.iloc[-1])
+        recent = (recent + temps.iloc[-self.n:].tolist())[-self.n:]
+        days = pd.to_datetime(pdf["event_s"], unit="s", utc=True).dt.strftime("%Y-%m-%d")
+        for day, temp in temps.groupby(days.values).last().items():
+            self.by_day.updateValue((day,), (float(temp),))
+        max_event = int(pdf["event_s"].max())
         if self.event_timers:
             new_due = (max_event + self.silence_s) * 1000
             if due is None or new_due > due:
@@ -117,7 +117,7 @@ class SensorDigestProcessor(StatefulProcessor):
                 due = new_due
         self.stats.update((cnt, last, due))
         self.recent.put([(t,) for t in recent])
-        yield self._emit(key[0], "digest", int(max_event), cnt, last, recent)
+        yield self._emit(key[0], "digest", max_event, cnt, last, recent)
 
     def _emit(self, sensor_id, output, at_s, cnt, last, recent) -> pd.DataFrame:
         days = {k[0]: v[0] for k, v in self.by_day.iterator()} if self.by_day.exists() else {}
