@@ -106,3 +106,12 @@ WARNING_HEALTHY_REFERENCE_SQL = (
 ONE_SENSOR_PROCTIME_REFERENCE_SQL = (
     "SELECT seq, sensor_id, temperature, arrival_ts AS pt FROM readings WHERE sensor_id = 'sensor_1'"
 )
+
+
+def select_filter_proctime_stream(spark: SparkSession, readings_stream: DataFrame, key: str = "sensor_1") -> DataFrame:
+    """The streaming form: register the stream as a named view and select from
+    it with the same SQL.  The result is an append-only stream."""
+    readings_stream.select(
+        "seq", "sensor_id", "temperature", F.col("arrival_ts").alias("pt")
+    ).createOrReplaceTempView("readings_stream_with_pt")
+    return spark.sql(SELECT_FILTER_PROCTIME_SQL.format(view="readings_stream_with_pt", key=key.replace("'", "''")))

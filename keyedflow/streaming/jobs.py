@@ -166,3 +166,27 @@ def tumbling_stats_query(readings: DataFrame, output: str, checkpoint: str, dela
 def start(writer) -> StreamingQuery:
     """Start a long-running query with the default trigger."""
     return writer.start()
+
+
+def row_frames_query(readings: DataFrame, output: str, checkpoint: str, preceding: int = 2, delay: str = "2 seconds"):
+    """Per-row event-time frames (count and average over the row and the
+    ``preceding`` rows before it) as an append-only stream.  Each row is
+    written once the watermark passes its event time; rows at or behind the
+    watermark are dropped.  A row far in the future flushes held rows at the
+    end of a finite input."""
+    from keyedflow.streaming.processors import ROW_FRAME_SCHEMA, RowFrameProcessor
+
+    use_rocksdb_state(readings.sparkSession)
+    frames = (
+        readings.where(F.col("sensor_id").isNotNull())
+        .select("seq", "sensor_id", "event_s", "temperature", F.timestamp_seconds("event_s").alias("ts"))
+        .withWatermark("ts", delay)
+        .groupBy("sensor_id")
+        .transformWithStateInPandas(RowFrameProcessor(preceding), ROW_FRAME_SCHEMA, "append", "EventTime")
+    )
+    return (
+        frames.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+    )

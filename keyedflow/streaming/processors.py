@@ -143,3 +143,69 @@ class SensorDigestProcessor(StatefulProcessor):
     def close(self) -> None:
         pass
 
+
+
+ROW_FRAME_SCHEMA = "seq long, sensor_id string, event_s long, cnt long, temp_avg double"
+
+
+class RowFrameProcessor(StatefulProcessor):
+    """Event-time row frames over a stream: each row is emitted once the
+    watermark passes its event time, with count and average over it and the
+    ``preceding`` rows before it in (event time, seq) order.
+
+    Rows wait in list state; one event-time timer per distinct event second
+    releases them; the values of the last emitted rows are kept as the frame
+    tail.  Rows at or behind the watermark are dropped by Spark before they
+    reach the processor, so a released row's frame never changes.
+    """
+
+    def __init__(self, preceding: int = 2):
+        self.preceding = preceding
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState(
+            "buffer",
+            StructType([StructField("seq", LongType()), StructField("event_s", LongType()), StructField("t", DoubleType())]),
+        )
+        self.tail = handle.getListState("tail", StructType([StructField("t", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        for ev in sorted(set(pdf["event_s"].tolist())):
+            self.handle.registerTimer(int(ev) * 1000)
+        self.buffer.appendList(
+            [(int(s), int(e), None if t != t else float(t)) for s, e, t in zip(pdf["seq"], pdf["event_s"], pdf["temperature"])]
+        )
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        limit = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        held = list(self.buffer.get()) if self.buffer.exists() else []
+        ready = sorted((r for r in held if r[1] <= limit), key=lambda r: (r[1], r[0]))
+        if not ready:
+            return
+        rest = [r for r in held if r[1] > limit]
+        if rest:
+            self.buffer.put(rest)
+        else:
+            self.buffer.clear()
+        tail = [r[0] for r in self.tail.get()] if self.tail.exists() else []
+        out = {"seq": [], "sensor_id": [], "event_s": [], "cnt": [], "temp_avg": []}
+        for seq, ev, t in ready:
+            frame = (tail + [t])[-(self.preceding + 1):]
+            good = [x for x in frame if x is not None and x == x]
+            out["seq"].append(seq)
+            out["sensor_id"].append(key[0])
+            out["event_s"].append(ev)
+            out["cnt"].append(len(frame))
+            out["temp_avg"].append(sum(good) / len(good) if good else None)
+            tail = frame[-self.preceding:] if self.preceding else []
+        if tail:
+            self.tail.put([(x,) for x in tail])
+        yield pd.DataFrame(out)
+
+    def close(self) -> None:
+        pass

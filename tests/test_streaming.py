@@ -162,3 +162,59 @@ def test_append_refuses_updating_results(spark, tmp_path):
     stream = spark.readStream.format("rate").load().groupBy("value").count().select(F.col("value").cast("string").alias("line"))
     with pytest.raises(Exception):
         append_lines_stream(stream, str(tmp_path / "s"), str(tmp_path / "ck")).stop()
+
+
+def test_select_filter_proctime_stream_matches_batch(spark, make_readings, tmp_path):
+    from keyedflow.plans.transforms import select_filter_proctime_stream
+
+    df = make_readings([(1, "sensor_1", 5, 1.0, 7), (2, "SENSOR_1", 5, 2.0, 8), (3, "sensor_1 ", 6, 3.0, 9), (4, "sensor_1", 6, None, 10)])
+    inp = str(tmp_path / "in")
+    import os
+
+    os.makedirs(inp)
+    write_spark_part(df, f"{inp}/readings-0.parquet")
+    out = select_filter_proctime_stream(spark, stream_readings(spark, inp))
+    assert out.isStreaming
+    jobs.run_until_exhausted(
+        out.writeStream.format("parquet").outputMode("append").option("path", str(tmp_path / "o")).option("checkpointLocation", str(tmp_path / "ck"))
+    )
+    got = sorted((r["seq"], r["temperature"]) for r in spark.read.parquet(str(tmp_path / "o")).collect())
+    assert got == [(1, 1.0), (4, None)]
+
+
+def test_tumbling_stats_stream_emits_each_window_once(spark, make_readings, tmp_path):
+    import os
+
+    rows = [(i, "s", 100 + i, float(i)) for i in range(1, 30)] + [(100, "s", 10_000, 0.0)]
+    df = make_readings(rows)
+    inp = str(tmp_path / "in")
+    os.makedirs(inp)
+    pdf_parts = [(1, 15), (15, 30), (100, 101)]
+    for i, (lo, hi) in enumerate(pdf_parts):
+        write_spark_part(df.where(f"seq >= {lo} and seq < {hi}"), f"{inp}/readings-{i}.parquet")
+    jobs.run_until_exhausted(jobs.tumbling_stats_query(stream_readings(spark, inp, 1), str(tmp_path / "o"), str(tmp_path / "ck")))
+    got = spark.read.parquet(str(tmp_path / "o"))
+    ends = [int(r["window_end"].timestamp()) for r in got.collect()]
+    assert len(ends) == len(set(ends))
+    assert sorted(ends) == [110, 120, 130]
+
+
+def test_row_frames_stream_matches_batch_frames(spark, make_readings, tmp_path):
+    import os
+
+    from keyedflow.operators.windows import over_rows
+
+    # in event-time order per file, with a far-future row at the end to flush
+    rows = [(1, "a", 100, 1.0), (2, "b", 101, 5.0), (3, "a", 103, float("nan")), (4, "a", 104, 3.0),
+            (5, "a", 110, 4.0), (6, "b", 111, 6.0), (7, "a", 112, None), (8, "a", 120, 8.0)]
+    df = make_readings(rows)
+    sentinel = make_readings([(99, "z", 100_000, 0.0)])
+    inp = str(tmp_path / "in")
+    os.makedirs(inp)
+    write_spark_part(df.where("seq <= 4"), f"{inp}/readings-0.parquet")
+    write_spark_part(df.where("seq > 4"), f"{inp}/readings-1.parquet")
+    write_spark_part(sentinel, f"{inp}/readings-2.parquet")
+    jobs.run_until_exhausted(jobs.row_frames_query(stream_readings(spark, inp, 1), str(tmp_path / "o"), str(tmp_path / "ck")))
+    got = {r["seq"]: (r["cnt"], r["temp_avg"]) for r in spark.read.parquet(str(tmp_path / "o")).where("sensor_id != 'z'").collect()}
+    want = {r["seq"]: (r["cnt"], r["temp_avg"]) for r in over_rows(df, 2).collect()}
+    assert got == want
