@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, streams, transforms, udfs, windows
+from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, quality, streams, transforms, udfs, windows
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "char_count_batch": aggregates.char_count_batch,
@@ -77,4 +77,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "session_window_stats": windows.session_window_stats,
     "count_window_three": windows.count_window_three,
     "window_min_by": windows.window_min_by,
+    "redelivery_report": quality.redelivery_report,
+    "sensor_id_variants": quality.sensor_id_variants,
 }

@@ -5,7 +5,7 @@ Jobs whose result SQL cannot state (user-defined processes, literal timer
 replays) have no entry.
 """
 
-from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, streams, transforms, udfs, windows
+from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, quality, streams, transforms, udfs, windows
 
 ORACLE_SQL = {
     "char_count_batch": aggregates.CHARACTER_COUNTS_REFERENCE_SQL,
@@ -78,4 +78,6 @@ ORACLE_SQL = {
     "session_window_stats": windows.SESSIONS_30S_REFERENCE_SQL,
     "count_window_three": windows.COUNT_WINDOWS_REFERENCE_SQL,
     "window_min_by": windows.WINDOW_MIN_BY_REFERENCE_SQL,
+    "redelivery_report": quality.REDELIVERY_REFERENCE_SQL,
+    "sensor_id_variants": quality.SENSOR_ID_VARIANTS_REFERENCE_SQL,
 }
