@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.operators.scan import DEFAULT_SEQ_BLOCK, Scan, keyed_scan, seq_blocks
+from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK, Scan, key_blocks, keyed_scan
 
 # Sum temperatures exactly as decimals so the running average, and whether it
 # changed, do not depend on the order in which partial sums are combined.
@@ -23,12 +23,12 @@ _EXACT = "decimal(38,6)"
 
 
 def count_changelog(
-    df: DataFrame, key: str = "sensor_id", order: str = "seq", block_size: int = DEFAULT_SEQ_BLOCK
+    df: DataFrame, key: str = "sensor_id", order: str = "seq", block_size: int = DEFAULT_ROWS_PER_BLOCK
 ) -> DataFrame:
     """(seq, is_add, key, cnt): each row retracts the key's previous count
     (unless it is the first) and adds the new one."""
     one = F.lit(1).cast("long")
-    counted = keyed_scan(df, [key], [order], [Scan("_c", "sum", one)], seq_blocks(order, block_size))
+    counted = keyed_scan(key_blocks(df, [key], order, block_size), [key], [order], [Scan("_c", "sum", one)], None)
     c = F.col("_c")
     msgs = F.array(
         F.struct(F.lit(False).alias("is_add"), (c - 1).alias("cnt")),
@@ -46,7 +46,7 @@ def average_changelog(
     key: str = "sensor_id",
     order: str = "seq",
     value: str = "temperature",
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """(seq, is_add, key, avg_temp): the running average as a changelog; a
     row whose new average equals the previous one emits nothing.
@@ -56,11 +56,11 @@ def average_changelog(
     """
     v = F.col(value).cast(_EXACT)
     scanned = keyed_scan(
-        df.withColumn("_v", v),
+        key_blocks(df, [key], order, block_size).withColumn("_v", v),
         [key],
         [order],
         [Scan("_s", "sum", F.col("_v")), Scan("_n", "sum", F.lit(1).cast("long"))],
-        seq_blocks(order, block_size),
+        None,
     )
     ps = F.col("_s") - F.col("_v")
     pn = F.col("_n") - F.lit(1)
@@ -84,7 +84,7 @@ def running_top2(
     key: str = "sensor_id",
     order: str = "seq",
     value: str = "temperature",
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Adds the key's two highest values so far (``_top1``, ``_top2``) and
     before the row (``_ptop1``, ``_ptop2``), duplicates counting separately.
@@ -93,10 +93,10 @@ def running_top2(
     ``min(value, max of the rows before it)``, so both ranks are running
     maxima and scan in blocks.
     """
-    blk = seq_blocks(order, block_size)
-    first = keyed_scan(df, [key], [order], [Scan("_before_max", "max", F.col(value), True)], blk)
+    blocked = key_blocks(df, [key], order, block_size)
+    first = keyed_scan(blocked, [key], [order], [Scan("_before_max", "max", F.col(value), True)], None)
     second_candidate = F.when(F.col("_before_max").isNotNull(), F.least(F.col(value), F.col("_before_max")))
-    return keyed_scan(
+    out = keyed_scan(
         first,
         [key],
         [order],
@@ -106,8 +106,9 @@ def running_top2(
             Scan("_ptop1", "max", F.col(value), True),
             Scan("_ptop2", "max", second_candidate, True),
         ],
-        blk,
+        None,
     )
+    return out.select(*df.columns, "_top1", "_top2", "_ptop1", "_ptop2")
 
 
 def top2_changelog(
@@ -116,7 +117,7 @@ def top2_changelog(
     order: str = "seq",
     value: str = "temperature",
     pad: float = 0.0,
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """(seq, is_add, key, rank, temp): every row retracts the key's previous
     two ranks (if any) and adds the new two, a missing rank 2 padded."""

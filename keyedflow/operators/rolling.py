@@ -5,7 +5,8 @@ rows up to that row.  All of them are built on the two-level scans of
 ``keyedflow.operators.scan``, so a hot key is spread over many tasks.
 
 ``order`` is a column unique within a key (by default the global arrival
-counter ``seq``); ``block_size`` is the width of the ``seq`` blocks.
+counter ``seq``); ``block_size`` is the number of rows per block of a hot
+key (see ``scan.key_blocks``).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.operators.scan import DEFAULT_SEQ_BLOCK, Scan, keyed_scan, keyed_tail, seq_blocks
+from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK, Scan, key_blocks, keyed_scan, keyed_tail
 
 
 def usable(df: DataFrame, key: str = "sensor_id", value: str | None = "temperature") -> DataFrame:
@@ -30,13 +31,13 @@ def rolling_min_by(
     order: str = "seq",
     value: str = "temperature",
     carry: tuple[str, ...] = ("event_s",),
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """The whole record holding the key's lowest value so far; the smallest
     ``order`` wins ties.  Adds ``min_<order>`` and replaces ``value`` and
     ``carry`` columns with the winner's."""
     winner = F.struct(F.col(value), F.col(order), *[F.col(c) for c in carry])
-    out = keyed_scan(df, [key], [order], [Scan("_win", "min", winner)], seq_blocks(order, block_size))
+    out = keyed_scan(key_blocks(df, [key], order, block_size), [key], [order], [Scan("_win", "min", winner)], None)
     return out.select(
         *[c for c in df.columns if c not in (value, *carry)],
         *[F.col("_win")[c].alias(c) for c in carry],
@@ -51,17 +52,17 @@ def rolling_min(
     order: str = "seq",
     value: str = "temperature",
     first_of: tuple[str, ...] = ("event_s",),
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Lowest value so far as ``min_<value>``; the ``first_of`` columns are
     taken from the key's first record (smallest ``order``)."""
     first = F.struct(F.col(order), *[F.col(c) for c in first_of])
     out = keyed_scan(
-        df,
+        key_blocks(df, [key], order, block_size),
         [key],
         [order],
         [Scan(f"min_{value}", "min", F.col(value)), Scan("_first", "min", first)],
-        seq_blocks(order, block_size),
+        None,
     )
     return out.select(
         *[c for c in df.columns if c not in first_of],
@@ -77,23 +78,24 @@ def rolling_extremes(
     max_of: str = "event_s",
     min_of: str = "temperature",
     exclusive: bool = False,
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Running ``max(max_of)`` and ``min(min_of)`` per key - the reduce of
     (latest event time, lowest temperature), whose two parts may come from
     different rows.  ``exclusive`` reads the state of earlier rows only,
     giving nulls on a key's first row."""
     prefix = "prior_" if exclusive else ""
-    return keyed_scan(
-        df,
+    out = keyed_scan(
+        key_blocks(df, [key], order, block_size),
         [key],
         [order],
         [
             Scan(f"{prefix}max_{max_of}", "max", F.col(max_of), exclusive),
             Scan(f"{prefix}min_{min_of}", "min", F.col(min_of), exclusive),
         ],
-        seq_blocks(order, block_size),
+        None,
     )
+    return out.select(*df.columns, f"{prefix}max_{max_of}", f"{prefix}min_{min_of}")
 
 
 def previous_value(
@@ -103,7 +105,7 @@ def previous_value(
     value: str = "temperature",
     name: str = "previous",
     default: float | None = None,
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Value of the key's previous row in ``order`` (``default`` for the first).
 
@@ -111,7 +113,7 @@ def previous_value(
     the earlier rows - an associative aggregate, so it scans in blocks.
     """
     last = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
-    out = keyed_scan(df, [key], [order], [Scan("_prev", "max", last, exclusive=True)], seq_blocks(order, block_size))
+    out = keyed_scan(key_blocks(df, [key], order, block_size), [key], [order], [Scan("_prev", "max", last, exclusive=True)], None)
     prev: Column = F.col("_prev")["v"]
     if default is not None:
         prev = F.when(F.col("_prev").isNull(), F.lit(default)).otherwise(prev)
@@ -124,11 +126,13 @@ def running_count(
     order: str = "seq",
     name: str = "cnt",
     exclusive: bool = False,
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Number of the key's rows up to (or before) each row."""
-    out = keyed_scan(df, [key], [order], [Scan(name, "sum", F.lit(1).cast("long"), exclusive)], seq_blocks(order, block_size))
-    return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("long")))
+    out = keyed_scan(
+        key_blocks(df, [key], order, block_size), [key], [order], [Scan(name, "sum", F.lit(1).cast("long"), exclusive)], None
+    )
+    return out.select(*df.columns, F.coalesce(F.col(name), F.lit(0).cast("long")).alias(name))
 
 
 def keyed_history(
@@ -138,8 +142,8 @@ def keyed_history(
     order: str = "seq",
     value: str = "temperature",
     name: str = "history",
-    block_size: int = DEFAULT_SEQ_BLOCK,
+    block_size: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """The key's last ``n`` values up to and including each row, oldest first."""
-    out = keyed_tail(df, [key], [order], F.col(value), n - 1, "_before", seq_blocks(order, block_size))
+    out = keyed_tail(key_blocks(df, [key], order, block_size), [key], [order], F.col(value), n - 1, "_before", None)
     return out.select(*df.columns, F.concat(F.col("_before"), F.array(F.col(value))).alias(name))
