@@ -92,29 +92,6 @@ def adaptive_blocks(
     )
 
 
-def key_blocks(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
-    """``df`` with per-key blocks along ``order_col`` (kept if already there).
-
-    Blocks sized per key keep the block summaries small: a cold key is one
-    block, a hot key is cut into slices of about ``rows_per_block`` rows, so
-    the number of (key, block) summaries is about rows / rows_per_block plus
-    the number of keys, however many keys there are.
-    """
-    if _BLK in df.columns:
-        return df
-    return adaptive_blocks(df, keys, order_col, rows_per_block)
-
-
-def drop_blocks(df: DataFrame) -> DataFrame:
-    """Remove the block column added by ``key_blocks``."""
-    return df.drop(_BLK)
-
-
 def _combine(kind: str, before: Column, within: Column) -> Column:
     if kind == "min":
         return F.least(before, within)

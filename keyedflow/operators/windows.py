@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators.scan import (
     DEFAULT_ROWS_PER_BLOCK,
+    DEFAULT_SEQ_BLOCK,
     Scan,
     adaptive_blocks,
     keyed_scan,
     keyed_tail,
-    key_blocks,
+    seq_blocks,
 )
 
 
@@ -168,15 +169,14 @@ def count_windows(
     order: str = "seq",
     max_of: str = "event_s",
     min_of: str = "temperature",
-    block_size: int = DEFAULT_ROWS_PER_BLOCK,
+    block_size: int = DEFAULT_SEQ_BLOCK,
 ) -> DataFrame:
     """Count windows of ``n`` rows per key in ``order``; only full windows fire.
 
     The row number comes from a blocked running count, then windows are
     ordinary groups ``(key, group_no)``.
     """
-    blocked = key_blocks(df, [key], order, block_size)
-    numbered = keyed_scan(blocked, [key], [order], [Scan("_rn", "sum", F.lit(1).cast("long"))], None)
+    numbered = keyed_scan(df, [key], [order], [Scan("_rn", "sum", F.lit(1).cast("long"))], seq_blocks(order, block_size))
     grouped = numbered.withColumn("group_no", F.expr(f"(_rn - 1) div {int(n)} + 1"))
     return (
         grouped.groupBy(key, "group_no")
