@@ -112,6 +112,11 @@ def json_string(s: Column | str) -> Column:
     return F.regexp_extract(F.to_json(F.struct(_col(s).alias("v"))), r'^\{"v":(.*)\}$', 1)
 
 
+def pairwise_extremes(a: Column | str, b: Column | str) -> tuple[Column, Column]:
+    """(larger, smaller) of two values; nulls are skipped."""
+    return F.greatest(_col(a), _col(b)), F.least(_col(a), _col(b))
+
+
 def abs_change(a: Column | str, b: Column | str) -> Column:
     """Absolute difference of two values, in double precision."""
     return F.abs(_col(a).cast("double") - _col(b).cast("double"))

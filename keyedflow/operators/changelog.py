@@ -22,6 +22,39 @@ from keyedflow.operators.scan import DEFAULT_SEQ_BLOCK, Scan, keyed_scan, seq_bl
 _EXACT = "decimal(38,6)"
 
 
+def retract_stream(
+    df: DataFrame,
+    order: str,
+    key: str,
+    new: dict[str, str],
+    old: dict[str, str],
+    emit_unchanged: bool = False,
+) -> DataFrame:
+    """Generic retraction changelog of per-row running values.
+
+    ``new`` and ``old`` map output column names to the columns holding a
+    row's value after and before it (old is null for a key's first row).
+    Each row emits ``(is_add=false, old)`` when there is an old value, then
+    ``(is_add=true, new)``; unchanged values are skipped unless
+    ``emit_unchanged``.
+    """
+    names = list(new)
+    changed = F.lit(True) if emit_unchanged else ~F.coalesce(
+        F.struct(*[F.col(old[n]) for n in names]) == F.struct(*[F.col(new[n]) for n in names]), F.lit(False)
+    )
+    had_old = F.col(old[names[0]]).isNotNull()
+    msgs = F.array(
+        F.struct(F.lit(False).alias("is_add"), had_old.alias("_keep"), *[F.col(old[n]).alias(n) for n in names]),
+        F.struct(F.lit(True).alias("is_add"), F.lit(True).alias("_keep"), *[F.col(new[n]).alias(n) for n in names]),
+    )
+    return (
+        df.where(changed)
+        .select(order, key, F.explode(msgs).alias("m"))
+        .where(F.col("m._keep"))
+        .select(order, "m.is_add", key, *[F.col(f"m.{n}").alias(n) for n in names])
+    )
+
+
 def count_changelog(
     df: DataFrame, key: str = "sensor_id", order: str = "seq", block_size: int = DEFAULT_SEQ_BLOCK
 ) -> DataFrame:

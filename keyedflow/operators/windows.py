@@ -33,6 +33,12 @@ def with_event_time(df: DataFrame, seconds: str = "event_s", name: str = "ts") -
     return df.withColumn(name, F.timestamp_seconds(F.col(seconds)))
 
 
+def with_processing_time(df: DataFrame, name: str = "pt", clock: str | None = None) -> DataFrame:
+    """Add a processing-time column: a recorded clock column when given
+    (reproducible), else the wall clock of the (micro-)batch."""
+    return df.withColumn(name, F.col(clock) if clock else F.current_timestamp())
+
+
 def tumbling_stats(
     df: DataFrame,
     size: str = "10 seconds",

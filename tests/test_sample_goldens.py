@@ -196,3 +196,26 @@ def test_session_edge(make_readings):
     out = windows.session_stats(df, 30, rows_per_block=1)
     got = sorted((int(r["session_start"].timestamp()), int(r["session_end"].timestamp()), r["cnt"]) for r in out.collect())
     assert got == [(0, 60, 2), (61, 91, 1)]
+
+
+def test_generic_retract_stream_reproduces_final_counts(sample):
+    from keyedflow.operators.rolling import running_count
+
+    counted = running_count(sample, block_size=BLOCK).withColumn("prev_cnt", F.when(F.col("cnt") > 1, F.col("cnt") - 1))
+    log = changelog.retract_stream(counted, "seq", "sensor_id", {"cnt": "cnt"}, {"cnt": "prev_cnt"})
+    assert log.where("is_add").count() == 12 and log.where("not is_add").count() == 8
+    direct = changelog.count_changelog(sample, block_size=BLOCK)
+    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_csv_table_and_lines_readers(spark, tmp_path):
+    from keyedflow.schema import READING_RECORD_SCHEMA
+    from keyedflow.sources import read_csv_table, read_lines
+
+    path = tmp_path / "landed.tsv"
+    path.write_text("sensor_1\t1547718199\t35.8\nsensor_6\t1547718201\t15.4\n")
+    table = read_csv_table(spark, str(path), READING_RECORD_SCHEMA, name="landed_for_test", sep="\t")
+    got = spark.sql("SELECT id, temperature FROM landed_for_test WHERE id = 'sensor_1'").collect()
+    assert [tuple(r) for r in got] == [("sensor_1", 35.8)]
+    assert table.count() == 2
+    assert read_lines(spark, str(path)).count() == 2
