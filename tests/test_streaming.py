@@ -92,6 +92,7 @@ def test_topic_ingest_exactly_once(spark, tmp_path):
     import os
 
     ts = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    # Topic messages made up for the test.
     msgs = [("sensor", 0, o, ts + dt.timedelta(seconds=o), f"s{o % 3},{1741000000 + o},{o}.5") for o in range(40)]
     msgs += [("sensor", 0, 5, ts + dt.timedelta(seconds=5), "s2,1741000005,5.5")]  # a replayed copy
     msgs += [("sensor_tsv", 1, 0, ts, "bad payload")]
