@@ -190,3 +190,37 @@ def row_frames_query(readings: DataFrame, output: str, checkpoint: str, precedin
         .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
+
+
+def rising_alerts_query(
+    readings: DataFrame,
+    output: str,
+    checkpoint: str,
+    interval_s: int = 10,
+    mode: str = "per_rise",
+    clock: str = "arrival_ts",
+    delay: str = "1 second",
+):
+    """Rising-temperature warnings as a stream, timers driven by the clock column.
+
+    The watermark runs on the clock (which never decreases with arrival), so
+    a timer fires once no row of any sensor can still arrive before its due
+    time.  Timers pending when the input ends fire once the watermark passes
+    them, for example after a far-future row.
+    """
+    from keyedflow.streaming.processors import RISING_ALERT_SCHEMA, RisingAlertProcessor
+
+    use_rocksdb_state(readings.sparkSession)
+    alerts = (
+        usable(readings)
+        .select("seq", "sensor_id", "temperature", F.col(clock).alias("clock"), F.unix_micros(F.col(clock)).alias("clock_us"))
+        .withWatermark("clock", delay)
+        .groupBy("sensor_id")
+        .transformWithStateInPandas(RisingAlertProcessor(interval_s, mode), RISING_ALERT_SCHEMA, "append", "EventTime")
+    )
+    return (
+        alerts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+    )

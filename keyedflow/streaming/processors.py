@@ -209,3 +209,116 @@ class RowFrameProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+RISING_ALERT_SCHEMA = "sensor_id string, alert_ts timestamp, message string"
+
+
+class RisingAlertProcessor(StatefulProcessor):
+    """Rising-temperature warnings driven by a recorded clock column.
+
+    Timers live in state as due times (microseconds); rows of a micro-batch
+    are replayed in order and fire the timers due at or before their clock.
+    A Spark event-time timer per due time (the watermark runs on the clock)
+    fires the ones that no later row reaches.
+
+    ``mode="per_rise"``: every rise sets a timer at clock + interval and
+    remembers it, a non-rise cancels the remembered one, any firing forgets
+    it; the previous value starts at 0.0.  ``mode="sustained"``: one warning
+    per run of rises, at its first rise's clock + interval, unless a non-rise
+    arrives before then; a key's first row is not a rise.
+    """
+
+    def __init__(self, interval_s: int = 10, mode: str = "per_rise"):
+        self.interval_us = int(interval_s) * 1_000_000
+        self.interval_s = int(interval_s)
+        self.mode = mode
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(
+            "state",
+            StructType([StructField("last", DoubleType()), StructField("remembered", LongType())]),
+        )
+        self.pending = handle.getListState("pending", StructType([StructField("due", LongType())]))
+
+    def _load(self):
+        last, remembered = self.state.get() if self.state.exists() else (None, None)
+        if last is None and self.mode == "per_rise":
+            last = 0.0
+        pending = sorted(r[0] for r in self.pending.get()) if self.pending.exists() else []
+        return last, remembered, pending
+
+    def _save(self, last, remembered, pending, before):
+        self.state.update((last, remembered))
+        if pending:
+            self.pending.put([(d,) for d in pending])
+        else:
+            self.pending.clear()
+        for d in set(before) - set(pending):
+            self.handle.deleteTimer(-(-d // 1000))
+        for d in set(pending) - set(before):
+            self.handle.registerTimer(-(-d // 1000))
+
+    def _emit(self, key, fired):
+        return pd.DataFrame(
+            {
+                "sensor_id": [key] * len(fired),
+                "alert_ts": pd.to_datetime(pd.Series(fired, dtype="int64"), unit="us", utc=True),
+                "message": [f"传感器{key}温度连续{self.interval_s}秒上升"] * len(fired),
+            }
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        last, remembered, pending = self._load()
+        before = list(pending)
+        fired: list[int] = []
+        for t, temp in zip(pdf["clock_us"].tolist(), pdf["temperature"].tolist()):
+            while pending and pending[0] <= t:
+                fired.append(pending.pop(0))
+                # a firing forgets the remembered timer; a sustained run stays open, alerted
+                remembered = None if self.mode == "per_rise" else -1
+            rise = last is not None and temp > last
+            if self.mode == "per_rise":
+                if rise:
+                    d = t + self.interval_us
+                    if d not in pending:
+                        pending.append(d)
+                        pending.sort()
+                    remembered = d
+                elif remembered is not None:
+                    if remembered in pending:
+                        pending.remove(remembered)
+                    remembered = None
+            elif rise:
+                if remembered is None:
+                    remembered = t + self.interval_us
+                    pending = [remembered]
+            else:
+                pending = []
+                remembered = None
+            last = temp
+        self._save(last, remembered, pending, before)
+        if fired:
+            yield self._emit(key[0], fired)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, remembered, pending = self._load()
+        before = list(pending)
+        now_us = timerValues.getCurrentWatermarkInMs() * 1000
+        fired = [d for d in pending if d <= now_us]
+        if not fired:
+            return
+        pending = [d for d in pending if d > now_us]
+        if self.mode == "per_rise":
+            remembered = None
+        else:
+            remembered = -1
+        self._save(last, remembered, pending, before)
+        yield self._emit(key[0], fired)
+
+    def close(self) -> None:
+        pass

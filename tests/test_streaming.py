@@ -219,3 +219,31 @@ def test_row_frames_stream_matches_batch_frames(spark, make_readings, tmp_path):
     got = {r["seq"]: (r["cnt"], r["temp_avg"]) for r in spark.read.parquet(str(tmp_path / "o")).where("sensor_id != 'z'").collect()}
     want = {r["seq"]: (r["cnt"], r["temp_avg"]) for r in over_rows(df, 2).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("mode", ["per_rise", "sustained"])
+def test_rising_alerts_stream_matches_batch(spark, make_readings, tmp_path, mode):
+    import os
+
+    from keyedflow.operators import alerts as batch_alerts
+
+    rnd = random.Random(11)
+    rows, clock = [], 1000
+    for seq in range(1, 121):
+        clock += rnd.choice([0, 1, 2, 3, 5, 8, 13])
+        rows.append((seq, rnd.choice(["s1", "s1", "s2"]), clock, float(rnd.choice([10, 11, 12, 12, 15, 9])), clock))
+    df = make_readings(rows)
+    # a far-future reading of another sensor moves the watermark past every pending timer
+    sentinel = make_readings([(1000, "zz", 10**6, 0.0, 10**6)])
+    inp = str(tmp_path / "in")
+    os.makedirs(inp)
+    for i, (lo, hi) in enumerate([(1, 40), (40, 80), (80, 121)]):
+        write_spark_part(df.where(f"seq >= {lo} and seq < {hi}"), f"{inp}/readings-{i}.parquet")
+    out, ck = str(tmp_path / "o"), str(tmp_path / "ck")
+    jobs.run_until_exhausted(jobs.rising_alerts_query(stream_readings(spark, inp, 1), out, ck, mode=mode))
+    write_spark_part(sentinel, f"{inp}/readings-9.parquet")
+    jobs.run_until_exhausted(jobs.rising_alerts_query(stream_readings(spark, inp, 1), out, ck, mode=mode))
+    got = sorted((r["sensor_id"], r["alert_ts"]) for r in spark.read.parquet(out).where("sensor_id != 'zz'").collect())
+    fn = batch_alerts.rising_alerts_per_rise if mode == "per_rise" else batch_alerts.rising_alerts_sustained
+    want = sorted((r["sensor_id"], r["alert_ts"]) for r in fn(df, 10).collect())
+    assert got == want and len(want) > 0
