@@ -22,14 +22,13 @@ def route_by_threshold(
     return df.withColumn("route", F.when(above(value, threshold), F.lit(main)).otherwise(F.lit(side)))
 
 
-def outputs(routed: DataFrame, route_col: str = "route") -> dict[str, DataFrame]:
-    """Split a routed DataFrame into one DataFrame per route value present.
+def outputs(routed: DataFrame, routes: tuple[str, ...] = ("major", "minor"), route_col: str = "route") -> dict[str, DataFrame]:
+    """One DataFrame per named route, each a filter of the same routed plan.
 
-    Each output is a filter of the same routed plan; writers that must see
-    all outputs of one micro-batch consistently do it inside ``foreachBatch``.
+    To produce every output from a single pass over the input, write the
+    routed rows once partitioned by route (``sinks.files.write_routes``).
     """
-    names = [r[0] for r in routed.select(route_col).distinct().collect()]
-    return {n: routed.where(F.col(route_col) == n).drop(route_col) for n in names}
+    return {n: routed.where(F.col(route_col) == n).drop(route_col) for n in routes}
 
 
 def tag_and_select(

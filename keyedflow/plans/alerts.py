@@ -46,8 +46,12 @@ def no_followup_alerts(spark: SparkSession, folder: str, horizon_s: int = 60) ->
 def daily_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and UTC day: counts of jump alerts and sustained-rise warnings."""
     kept = _kept(spark, folder).select("seq", "sensor_id", "event_s", "temperature", "arrival_ts")
-    jumps = alerts.jump_alerts(kept.select("seq", "sensor_id", "temperature", "event_s"), 10.0, carry=("event_s",))
-    rises = alerts.rising_alerts_sustained(kept.select("seq", "sensor_id", "temperature", "arrival_ts"), 10)
+    # One previous-value scan feeds both alert kinds.
+    with_prev = rolling.previous_value(kept)
+    jumps = with_prev.where(
+        F.col("previous").isNotNull() & (F.abs(F.col("temperature") - F.col("previous")) > F.lit(10.0))
+    )
+    rises = alerts.rising_alerts_sustained(with_prev, 10, previous="previous")
     both = jumps.select(
         "sensor_id", F.date_format(F.timestamp_seconds("event_s"), "yyyy-MM-dd").alias("day"), F.lit(1).alias("j"), F.lit(0).alias("r")
     ).unionByName(

@@ -158,3 +158,18 @@ def test_new_folder_writer_refuses_existing(spark, tmp_path):
     write_lines(lines, str(tmp_path / "tsv"))
     with pytest.raises(Exception):
         write_lines(lines, str(tmp_path / "tsv"))
+
+
+def test_routes_written_in_one_pass(spark, make_readings, tmp_path):
+    from keyedflow.operators.routing import outputs, route_by_threshold
+    from keyedflow.sinks.files import write_routes
+
+    df = make_readings([(1, "a", 0, 31.0), (2, "a", 1, 30.0), (3, "b", 2, None), (4, "b", 3, float("nan"))])
+    routed = route_by_threshold(df, 30.0)
+    write_routes(routed, str(tmp_path / "routes"))
+    major = spark.read.parquet(str(tmp_path / "routes" / "route=major"))
+    minor = spark.read.parquet(str(tmp_path / "routes" / "route=minor"))
+    assert sorted(r["seq"] for r in major.collect()) == [1]
+    assert sorted(r["seq"] for r in minor.collect()) == [2, 3, 4]
+    split = outputs(routed)
+    assert split["major"].count() == 1 and split["minor"].count() == 3
