@@ -31,12 +31,17 @@ def prior_max_time(
     advances: Column | None = None,
     name: str = "_max_before",
     block_size: int = DEFAULT_SEQ_BLOCK,
+    initial: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the largest ``time_s`` among earlier rows (all keys) in
     ``order``, counting only rows where ``advances`` holds (all rows if None);
-    null when there is none."""
+    null when there is none.  ``initial`` is the maximum carried in from rows
+    before this DataFrame (for example earlier micro-batches)."""
     value = F.col(time_s) if advances is None else F.when(advances, F.col(time_s))
-    return keyed_scan(df, [], [order], [Scan(name, "max", value, exclusive=True)], seq_blocks(order, block_size))
+    out = keyed_scan(df, [], [order], [Scan(name, "max", value, exclusive=True)], seq_blocks(order, block_size))
+    if initial is not None:
+        out = out.withColumn(name, F.greatest(F.col(name), F.lit(int(initial))))
+    return out
 
 
 def window_end_s(time_s: str, size_s: int) -> Column:
@@ -64,6 +69,7 @@ def classify_lateness(
     advances: Column | None = None,
     ascending: bool = False,
     block_size: int = DEFAULT_SEQ_BLOCK,
+    initial: int | None = None,
 ) -> DataFrame:
     """Label rows against a bounded-out-of-orderness watermark.
 
@@ -71,9 +77,9 @@ def classify_lateness(
     and ``wm`` (timestamps) and ``class``.  ``advances`` restricts which rows
     move the watermark (a punctuated watermark).  With ``ascending`` the bound
     is 0 and ``wm`` is shown one millisecond below the maximum, as for
-    in-order input.
+    in-order input.  ``initial`` carries the maximum of earlier input.
     """
-    marked = prior_max_time(df, order, time_s, advances, "_max_before", block_size)
+    marked = prior_max_time(df, order, time_s, advances, "_max_before", block_size, initial)
     mark = F.col("_max_before") - F.lit(0 if ascending else bound_s)
     end = window_end_s(time_s, size_s)
     wm = (

@@ -224,3 +224,48 @@ def rising_alerts_query(
         .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
+
+
+def lateness_classes_query(
+    readings: DataFrame,
+    output: str,
+    state: str,
+    checkpoint: str,
+    bound_s: int = 3,
+    size_s: int = 15,
+    lateness_s: int = 60,
+    advances=None,
+    ascending: bool = False,
+):
+    """Per-row lateness classes over a stream, exactly as in batch.
+
+    Spark's own watermark moves once per micro-batch; here each micro-batch
+    is classified with the batch operator, starting from the largest event
+    time of all earlier batches, which is kept in a one-row table per batch
+    id under ``state``.  A replayed batch reads the same earlier row and
+    overwrites its own outputs, so results do not depend on where batches
+    are cut or on restarts.  ``advances`` (a column condition) makes a
+    punctuated watermark; ``ascending`` a maximum-minus-1-ms watermark.
+    Rows must arrive in ``seq`` order across batches.
+    """
+    from keyedflow.operators.watermarks import classify_lateness
+
+    spark = readings.sparkSession
+    kept = usable(readings)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        previous = None
+        if batch_id > 0:
+            prev_rows = spark.read.parquet(f"{state}/{BATCH_COLUMN}={batch_id - 1}").collect()
+            previous = prev_rows[0][0] if prev_rows else None
+        labelled = classify_lateness(
+            batch, bound_s, size_s, lateness_s, advances=advances, ascending=ascending, initial=previous
+        )
+        write_batch_folder(labelled.select("seq", "sensor_id", "window_end", "wm", "class"), output, batch_id)
+        moved = batch if advances is None else batch.where(advances)
+        latest = moved.agg(F.max("event_s").alias("m")).select(
+            F.greatest(F.col("m"), F.lit(previous).cast("long")).alias("m")
+        )
+        write_batch_folder(latest, state, batch_id)
+
+    return kept.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -247,3 +247,35 @@ def test_rising_alerts_stream_matches_batch(spark, make_readings, tmp_path, mode
     fn = batch_alerts.rising_alerts_per_rise if mode == "per_rise" else batch_alerts.rising_alerts_sustained
     want = sorted((r["sensor_id"], r["alert_ts"]) for r in fn(df, 10).collect())
     assert got == want and len(want) > 0
+
+
+@pytest.mark.parametrize("variant", ["bounded", "punctuated"])
+def test_lateness_classes_stream_matches_batch(spark, make_readings, tmp_path, variant):
+    import os
+
+    from keyedflow.operators.watermarks import classify_lateness
+
+    rnd = random.Random(5)
+    rows, clock = [], 2000
+    for seq in range(1, 151):
+        clock += rnd.choice([0, 1, 2, 5])
+        rows.append((seq, rnd.choice(["sensor_1", "s2", "s3"]), clock + rnd.choice([-90, -20, -4, 0, 0, 1]), 1.0, clock))
+    df = make_readings(rows)
+    advances = (F.col("sensor_id") == "sensor_1") if variant == "punctuated" else None
+    bound = 60 if variant == "punctuated" else 3
+    inp = str(tmp_path / "in")
+    os.makedirs(inp)
+    cuts = [(1, 50), (50, 51), (51, 120), (120, 151)]
+    for i, (lo, hi) in enumerate(cuts):
+        write_spark_part(df.where(f"seq >= {lo} and seq < {hi}"), f"{inp}/readings-{i}.parquet")
+        if i in (1, 3):
+            jobs.run_until_exhausted(
+                jobs.lateness_classes_query(
+                    stream_readings(spark, inp, 1), str(tmp_path / "o"), str(tmp_path / "st"), str(tmp_path / "ck"),
+                    bound_s=bound, advances=advances,
+                )
+            )
+    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "o")).select("seq", "wm", "class").collect())
+    want = sorted(tuple(r) for r in classify_lateness(df, bound, advances=advances).select("seq", "wm", "class").collect())
+    assert got == want
+    assert len({r[2] for r in want}) >= 2
