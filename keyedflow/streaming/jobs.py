@@ -269,3 +269,112 @@ def lateness_classes_query(
         write_batch_folder(latest, state, batch_id)
 
     return kept.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+
+
+_WINDOW_STATE = (
+    "sensor_id string, window_start_s long, omx long, omn double, tmx long, tmn double, fired boolean, nlate long"
+)
+
+
+def windowed_min_query(
+    readings: DataFrame,
+    output: str,
+    late_output: str,
+    state: str,
+    checkpoint: str,
+    bound_s: int = 3,
+    size_s: int = 15,
+    lateness_s: int = 60,
+):
+    """Per sensor and window: latest event time and lowest temperature, fired
+    when the watermark passes the window end and again for each accepted late
+    reading; too-late readings go to ``late_output``.
+
+    Each micro-batch is labelled with the exact per-row watermark (carried in
+    a one-row table per batch id), then merged into a small table of open
+    windows (on-time and accepted aggregates, whether firing 0 was emitted,
+    late firings so far), also kept per batch id.  A window's state is
+    dropped once the watermark passes its end plus the allowed lateness.
+    Main and late outputs are written by the same batch from one labelling.
+    """
+    from keyedflow.operators.watermarks import LATE_ACCEPTED, ON_TIME, TOO_LATE, classify_lateness
+
+    spark = readings.sparkSession
+    kept = usable(readings)
+
+    def previous(kind: str, batch_id: int, schema: str):
+        if batch_id == 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{state}/{kind}/{BATCH_COLUMN}={batch_id - 1}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        mark_rows = previous("mark", batch_id, "m long").collect()
+        mark = mark_rows[0][0] if mark_rows else None
+        labelled = classify_lateness(batch, bound_s, size_s, lateness_s, initial=mark).persist()
+        try:
+            wkey = ["sensor_id", "window_start_s"]
+            new_mark = labelled.agg(F.max("event_s")).first()[0]
+            new_mark = max(x for x in (mark, new_mark) if x is not None) if (mark, new_mark) != (None, None) else None
+            wm_end = None if new_mark is None else new_mark - bound_s
+
+            on = labelled.where(F.col("class") == ON_TIME).groupBy(*wkey).agg(
+                F.max("event_s").alias("bmx"), F.min("temperature").alias("bmn")
+            )
+            w = Window.partitionBy(*wkey).orderBy("seq")
+            run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            late = labelled.where(F.col("class") == LATE_ACCEPTED).select(
+                *wkey, "seq", F.row_number().over(w).alias("k"),
+                F.max("event_s").over(run).alias("lmx"), F.min("temperature").over(run).alias("lmn"),
+            )
+            prev = previous("windows", batch_id, _WINDOW_STATE)
+            merged = prev.join(on, on=wkey, how="full").select(
+                *wkey,
+                F.greatest("omx", "bmx").alias("omx"),
+                F.least("omn", "bmn").alias("omn"),
+                F.greatest("tmx", "bmx").alias("tmx"),
+                F.least("tmn", "bmn").alias("tmn"),
+                F.coalesce("fired", F.lit(False)).alias("fired"),
+                F.coalesce("nlate", F.lit(0).cast("long")).alias("nlate"),
+            )
+            late_fired = late.join(merged, on=wkey, how="left").select(
+                "sensor_id",
+                F.timestamp_seconds("window_start_s").alias("window_start"),
+                (F.coalesce("nlate", F.lit(0)) + F.col("k")).cast("int").alias("firing"),
+                F.col("seq").alias("trigger_seq"),
+                F.greatest("lmx", "tmx").alias("max_event_s"),
+                F.least("lmn", "tmn").alias("min_temperature"),
+            )
+            closes = F.lit(False) if wm_end is None else (F.col("window_start_s") + size_s <= F.lit(wm_end))
+            late_tot = late.groupBy(*wkey).agg(
+                F.count(F.lit(1)).alias("n"), F.max("lmx").alias("xmx"), F.min("lmn").alias("xmn")
+            )
+            after = merged.join(late_tot, on=wkey, how="full").select(
+                *wkey, "omx", "omn",
+                F.greatest("tmx", "xmx").alias("tmx"), F.least("tmn", "xmn").alias("tmn"),
+                F.coalesce("fired", F.lit(False)).alias("fired"),
+                (F.coalesce("nlate", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("nlate"),
+            ).withColumn("_close", closes)
+            first_fired = after.where(~F.col("fired") & F.col("_close") & F.col("omx").isNotNull()).select(
+                "sensor_id",
+                F.timestamp_seconds("window_start_s").alias("window_start"),
+                F.lit(0).alias("firing"),
+                F.lit(None).cast("long").alias("trigger_seq"),
+                F.col("omx").alias("max_event_s"),
+                F.col("omn").alias("min_temperature"),
+            )
+            write_batch_folder(first_fired.unionByName(late_fired), output, batch_id)
+            write_batch_folder(
+                labelled.where(F.col("class") == TOO_LATE).select(*batch.columns), late_output, batch_id
+            )
+            expired = F.lit(False) if wm_end is None else (
+                F.col("window_start_s") + size_s + lateness_s <= F.lit(wm_end)
+            )
+            remaining = after.where(~expired).select(
+                *wkey, "omx", "omn", "tmx", "tmn", (F.col("fired") | F.col("_close")).alias("fired"), "nlate"
+            )
+            write_batch_folder(remaining, f"{state}/windows", batch_id)
+            write_batch_folder(spark.createDataFrame([(new_mark,)], "m long"), f"{state}/mark", batch_id)
+        finally:
+            labelled.unpersist()
+
+    return kept.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -279,3 +279,33 @@ def test_lateness_classes_stream_matches_batch(spark, make_readings, tmp_path, v
     want = sorted(tuple(r) for r in classify_lateness(df, bound, advances=advances).select("seq", "wm", "class").collect())
     assert got == want
     assert len({r[2] for r in want}) >= 2
+
+
+def test_windowed_min_stream_matches_batch_firings(spark, make_readings, tmp_path):
+    import os
+
+    from keyedflow.operators import lateness, watermarks
+
+    rnd = random.Random(9)
+    rows, clock = [], 5000
+    for seq in range(1, 161):
+        clock += rnd.choice([0, 1, 2, 4])
+        rows.append((seq, rnd.choice(["a", "b"]), clock + rnd.choice([-100, -30, -12, -2, 0, 0, 1]), float(rnd.randint(0, 40)), clock))
+    df = make_readings(rows)
+    # a far-future reading of another sensor closes every window at the end
+    sentinel = make_readings([(10_000, "zz", 10**7, 0.0, 10**7)])
+    inp = str(tmp_path / "in")
+    os.makedirs(inp)
+    for i, (lo, hi) in enumerate([(1, 60), (60, 61), (61, 130), (130, 161)]):
+        write_spark_part(df.where(f"seq >= {lo} and seq < {hi}"), f"{inp}/readings-{i}.parquet")
+    o, lo_, st, ck = (str(tmp_path / x) for x in ("o", "late", "st", "ck"))
+    jobs.run_until_exhausted(jobs.windowed_min_query(stream_readings(spark, inp, 1), o, lo_, st, ck))
+    write_spark_part(sentinel, f"{inp}/readings-9.parquet")
+    jobs.run_until_exhausted(jobs.windowed_min_query(stream_readings(spark, inp, 1), o, lo_, st, ck))
+    got = sorted(tuple(r) for r in spark.read.parquet(o).drop("batch_id").where("sensor_id != 'zz'").collect())
+    labelled = watermarks.classify_lateness(df)
+    want = sorted(tuple(r) for r in lateness.window_firings(labelled).collect())
+    assert got == want and any(r[2] > 0 for r in want)
+    late_got = sorted(r["seq"] for r in spark.read.parquet(lo_).collect())
+    late_want = sorted(r["seq"] for r in lateness.late_rows(labelled, ["seq"]).collect())
+    assert late_got == late_want and late_want
