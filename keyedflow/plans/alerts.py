@@ -156,3 +156,32 @@ NO_FOLLOWUP_REFERENCE_SQL = (
     "SELECT seq, sensor_id, event_s, make_timestamp((event_s + 60) * 1000000) AS due_ts FROM k "
     "WHERE nx IS NULL OR nx - event_s > 60"
 )
+
+
+# The literal per-rise timers as a recursive query: one step per reading of
+# every sensor, carrying (last value, remembered timer, pending timers).
+PER_RISE_TIMERS_REFERENCE_SQL = (
+    'WITH RECURSIVE k AS ( '
+    '  SELECT sensor_id, temperature AS t, epoch_us(arrival_ts) AS c, '
+    '         row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS rn '
+    "  FROM readings WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL AND CAST(temperature AS VARCHAR) <> 'nan'), "
+    's AS ( '
+    '  SELECT sensor_id, 0::BIGINT AS rn, 0.0::DOUBLE AS last, NULL::BIGINT AS rem, []::BIGINT[] AS pend, []::BIGINT[] AS fired '
+    '  FROM (SELECT DISTINCT sensor_id FROM k) '
+    '  UNION ALL '
+    '  SELECT s.sensor_id, s.rn + 1, k.t, '
+    '    CASE WHEN k.t > s.last THEN k.c + 10000000 ELSE NULL END, '
+    '    CASE WHEN k.t > s.last THEN '
+    '           CASE WHEN list_contains(list_filter(s.pend, lambda x: x > k.c), k.c + 10000000) '
+    '                THEN list_filter(s.pend, lambda x: x > k.c) '
+    '                ELSE list_append(list_filter(s.pend, lambda x: x > k.c), k.c + 10000000) END '
+    '         ELSE list_filter(s.pend, lambda x: x > k.c AND (x <> (CASE WHEN len(list_filter(s.pend, lambda y: y <= k.c)) > 0 THEN NULL ELSE s.rem END) OR (CASE WHEN len(list_filter(s.pend, lambda y: y <= k.c)) > 0 THEN NULL ELSE s.rem END) IS NULL)) END, '
+    '    list_filter(s.pend, lambda x: x <= k.c) '
+    '  FROM s JOIN k ON k.sensor_id = s.sensor_id AND k.rn = s.rn + 1 '
+    '), '
+    'last_state AS (SELECT sensor_id, arg_max(pend, rn) AS pend FROM s GROUP BY sensor_id), '
+    'dues AS ( '
+    '  SELECT sensor_id, unnest(fired) AS d FROM s '
+    '  UNION ALL SELECT sensor_id, unnest(pend) FROM last_state) '
+    "SELECT sensor_id, make_timestamp(d) AS alert_ts, '传感器' || sensor_id || '温度连续10秒上升' AS message FROM dues "
+)

@@ -1,8 +1,8 @@
 """Reference SQL per job name, for checking the jobs against an independent
 SQL engine (DuckDB) over the same tables registered as views by their names.
 
-Jobs whose result SQL cannot state (user-defined processes, literal timer
-replays) have no entry.
+Jobs whose result SQL cannot state (the user-defined keyed process) have no
+entry.
 """
 
 from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, quality, streams, transforms, udfs, windows
@@ -59,6 +59,7 @@ ORACLE_SQL = {
     "jump_alerts": alerts.JUMPS_REFERENCE_SQL,
     "jump_alerts_seeded": alerts.SEEDED_JUMPS_REFERENCE_SQL,
     "rising_alerts_sustained": alerts.SUSTAINED_RISES_REFERENCE_SQL,
+    "rising_alerts_per_rise": alerts.PER_RISE_TIMERS_REFERENCE_SQL,
     "split_major_minor": transforms.ROUTES_REFERENCE_SQL,
     "split_high_low_tags": transforms.TAG_SELECTIONS_REFERENCE_SQL,
     "connect_warning_healthy": transforms.WARNING_HEALTHY_REFERENCE_SQL,
