@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import decontamination, disclosure, hidden_markov, language, line_quality, packing, simhash, toxicity, warc
+from keyedflow.llm import decontamination, disclosure, hidden_markov, language, line_quality, packing, repeats, simhash, toxicity, warc
 from keyedflow.llm.tables import stored
 from keyedflow.session import new_scratch_path
 from keyedflow.sources.tables import read_table
@@ -61,6 +61,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur again."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"), size=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
