@@ -67,10 +67,14 @@ def segments(data: bytes, size: int) -> list[tuple]:
 def prefix_ranks(data: np.ndarray, size: int) -> np.ndarray:
     """Rank of every suffix by its first ``size`` bytes; equal prefixes have equal ranks.
 
-    Ranks of twice the length follow from pairs of ranks.  Suffixes shorter
-    than ``size`` are ranked as if zeros followed.
+    The first seven bytes are compared as one number, and ranks of twice the
+    length follow from pairs of ranks.  Suffixes shorter than ``size`` are
+    ranked as if zeros followed.
     """
-    ranks, known = data.astype(np.int64), 1
+    known = min(7, size)
+    padded = np.concatenate([data, np.zeros(known, dtype=np.uint8)]).astype(np.int64)
+    ranks = sum(padded[i : i + len(data)] << (8 * (known - 1 - i)) for i in range(known))
+    ranks = np.unique(ranks, return_inverse=True)[1].astype(np.int64)
     while known < size:
         shift = min(known, size - known)
         second = np.zeros_like(ranks)
