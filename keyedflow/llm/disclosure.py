@@ -88,8 +88,12 @@ def revealing_terms(found: DataFrame, min_contexts: int = MIN_CONTEXTS, min_doub
     after = F.substring("text", F.col("e.end") + 1, F.lit(CONTEXT_CHARS))
     contexts = mentions.select("doc", F.xxhash64(F.lower("e.value")).alias("entity"), F.concat(before, F.lit(" | "), after).alias("context"))
     pairs = contexts.select("doc", "entity", F.xxhash64("context").alias("place"), F.explode_outer(_terms(F.col("context"))).alias("term")).where("term is not null")
+    pairs = stored(pairs, "disclosure-mentions")
     beside = pairs.groupBy("entity", "term").agg(F.count_distinct("place").alias("places"), F.count_distinct("doc").alias("together"))
-    beside = stored(beside.where(F.col("places") >= min_contexts), "disclosure-pairs")
+    # Texts that mention the term beside any entity are a lower bound of all that hold it, which rules out most words.
+    around = pairs.groupBy("term").agg(F.count_distinct("doc").alias("around"))
+    beside = beside.where(F.col("places") >= min_contexts).join(around, "term")
+    beside = stored(beside.where(-F.log2(F.col("together") / F.col("around")) < min_doubt_bits), "disclosure-pairs")
 
     # How many texts hold each of these terms, over the whole corpus.
     candidates = stored(beside.groupBy("term").agg(F.max("together").alias("together")), "disclosure-terms")
