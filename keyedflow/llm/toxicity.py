@@ -104,9 +104,14 @@ class SubwordModel:
 
 
 def train(texts: Iterable[str], toxic: Iterable[int], rounds: int = 3) -> tuple[np.ndarray, float]:
-    """Fit on whole texts, then on the most toxic passage of each, chosen anew every round."""
+    """Fit on whole texts, then on the most toxic passage of each, chosen anew every round.
+
+    If toxic texts are fewer, each is used up to six times a pass.
+    """
     known: dict[str, list[int]] = {}
     rows = [(w, int(y)) for t, y in zip(texts, toxic) if (w := _distinct_words(t))]
+    toxic_rows = [r for r in rows if r[1]]
+    rows += toxic_rows * (min(6, (len(rows) - len(toxic_rows)) // max(1, len(toxic_rows))) - 1)
     labels, model = [y for _, y in rows], SubwordModel()
     passes = max(1, min(12, 6_000 // max(1, len(rows))))
     model.fit([_bag(w, known) for w, _ in rows], labels, epochs=2 * passes)
