@@ -12,6 +12,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.tables import stored
 
-STATES = 6
+STATES = 5
 ROUNDS = 4
 #: Words with their own emission probabilities, and words whose counts every task holds.
 EMITTED_WORDS = 20_000
@@ -63,14 +64,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[bytes] = Counter()
-        table = lambda: pd.DataFrame({"word": list(map(bytes.decode, seen)), "count": list(seen.values())})
+
+        def table() -> Iterator[pd.DataFrame]:
+            rows = iter(seen.items())
+            while part := list(islice(rows, 100_000)):
+                yield pd.DataFrame({"word": [w.decode() for w, _ in part], "count": [n for _, n in part]})
+
         for batch in batches:
             for text in batch["text"]:
                 seen.update(tokens(text))
             if len(seen) > 2 * HELD_WORDS:
-                yield table()
+                yield from table()
                 seen.clear()
-        yield table()
+        yield from table()
 
     return docs.select("text").mapInPandas(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -139,38 +145,65 @@ class Ranks:
         return np.fromiter((get(w, none) for t in texts for w in t), dtype=np.int32)
 
 
-def train(docs: DataFrame, counts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Fit the model to all texts of ``docs``, whose ``word_counts`` are given.
+def first_model(counts: DataFrame, states: int = STATES) -> Model:
+    """The model to start training from; at most ``HELD_WORDS`` rows reach the driver."""
+    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    held = counts.orderBy(F.desc("count"), "word").limit(HELD_WORDS).toPandas()
+    return _first_model(dict(zip(map(str.encode, held["word"]), held["count"].tolist())), total, distinct, states)
+
+
+def encode(docs: DataFrame, model: Model) -> DataFrame:
+    """Write every text as word numbers, so that each round of training can start from them.
+
+    Returns ``line``, ``doc_id``, ``numbers`` (binary, 32 bits for each token)
+    and the ``rare`` words, which have no number of their own.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ranks = Ranks(shared.value)
+        for whole in batches:
+            for i in range(0, len(whole), 1_000):
+                batch = whole.iloc[i : i + 1_000]
+                texts = [tokens(t) for t in batch["text"]]
+                found = [ranks.of([t]) for t in texts]
+                rare = [[t[j].decode() for j in np.flatnonzero(n == len(ranks.ranks))] for t, n in zip(texts, found)]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "numbers": [n.tobytes() for n in found], "rare": rare})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text").mapInPandas(encoded, f"doc_id {kind}, numbers binary, rare array<string>")
+    return stored(rows.withColumn("line", F.monotonically_increasing_id()), "language-model")
+
+
+def train(encoded: DataFrame, model: Model, rounds: int = ROUNDS) -> Model:
+    """Fit the model to all encoded texts.
 
     Each round adds up, for every frequent word, its expected emissions by
-    state.  The sums have at most ``EMITTED_WORDS`` + ``states`` + 2 rows,
-    however large the corpus is, and only they reach the driver.
+    state.  The sums have at most ``EMITTED_WORDS`` rows and a few more, however
+    large the corpus is, and only they reach the driver.
     """
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    held = counts.orderBy(F.desc("count"), "word").limit(HELD_WORDS).toPandas()
-    model = _first_model(dict(zip(map(str.encode, held["word"]), held["count"].tolist())), total, distinct, states)
+    states = len(model.start)
     columns = [f"s{k}" for k in range(states)]
-    for _ in range(rounds if total else 0):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+    for _ in range(rounds):
+        shared = encoded.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             current = shared.value
-            ranks = Ranks(current)
             sums = [np.zeros(states), np.zeros((states, states)), np.zeros((len(current.emit), states))]
             for batch in batches:
-                ids = np.minimum(ranks.of(map(tokens, batch["text"])), current.others)
-                for i in range(0, len(ids), 1 << 19):
-                    for total_, part in zip(sums, expected_counts(current, ids[i : i + (1 << 19)])):
-                        total_ += part
+                ids = np.minimum(np.frombuffer(b"".join(batch["numbers"]), dtype=np.int32), current.others)
+                for i in range(0, len(ids), 1 << 18):
+                    for so_far, part in zip(sums, expected_counts(current, ids[i : i + (1 << 18)])):
+                        so_far += part
             rows = np.vstack([sums[0][None, :], sums[1], sums[2]])
             out = pd.DataFrame(rows, columns=columns)
             out.insert(0, "row", np.arange(len(rows)))
             yield out[rows.any(axis=1)]
 
         schema = "row int, " + ", ".join(f"{c} double" for c in columns)
-        sums = docs.select("text").mapInPandas(expect, schema).groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
+        sums = encoded.select("numbers").mapInPandas(expect, schema).groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
         table = np.zeros((1 + states + len(model.emit), states))
-        table[sums["row"].to_numpy()] = sums[columns].to_numpy()
+        table[sums["row"].to_numpy(dtype=int)] = sums[columns].to_numpy(dtype=float)
         model = improve(model, table[0], table[1 : 1 + states], table[1 + states :])
         shared.destroy()
     return model
@@ -197,7 +230,7 @@ def forward(model: Model, flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return out
 
 
-def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
+def score(encoded: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every document.
 
     ``score`` is the model's log10 probability of the text with its end,
@@ -206,40 +239,36 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     ``HELD_WORDS`` most frequent get their counts by a join, so the whole
     vocabulary takes part, whatever its size.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = shared.value
-        ranks = Ranks(m)
         logs = np.log10(np.array([*m.counts.values(), 1 - SMOOTHING]) + SMOOTHING)  # 0 for words that aren't held
         for whole in batches:
-            for i in range(0, len(whole), 2_000):
-                batch = whole.iloc[i : i + 2_000]
-                texts = [tokens(t) for t in batch["text"]]
-                lengths = np.array([len(t) for t in texts])
+            for i in range(0, len(whole), 4_000):
+                batch = whole.iloc[i : i + 4_000]
+                rank = np.frombuffer(b"".join(batch["numbers"]), dtype=np.int32)
+                lengths = np.array([len(n) // 4 for n in batch["numbers"]])
                 begins = np.cumsum(lengths) - lengths
-                rank = ranks.of(texts)
                 other, held = rank >= m.others, rank < len(m.counts)
                 each = lambda values: np.add.reduceat(values, begins)
-                out = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n_tokens": lengths})
+                out = pd.DataFrame({"line": batch["line"].to_numpy(), "doc_id": batch["doc_id"].to_numpy(), "n_tokens": lengths})
                 out["path"] = forward(m, np.minimum(rank, m.others), lengths)
                 out["n_other"], out["held"] = each(other.astype(np.int64)), each(held.astype(np.int64))
                 out["held_log"], out["other_log"] = each(logs[rank]), each(logs[rank] * other)
-                out["rare"] = [[t[j].decode() for j in np.flatnonzero(~held[b : b + n])] for t, b, n in zip(texts, begins, lengths)]
                 yield out
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, path double, n_other long, held long, held_log double, other_log double, rare array<string>"
-    rows = docs.select("doc_id", "text").mapInPandas(scored, schema).withColumn("line", F.monotonically_increasing_id())
-    rows = stored(rows, "language-model")
-    rare = rows.select("line", F.explode("rare").alias("word")).groupBy("line", "word").agg(F.count("*").alias("n"))
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    schema = f"line long, doc_id {kind}, n_tokens long, path double, n_other long, held long, held_log double, other_log double"
+    rows = encoded.select("line", "doc_id", "numbers").mapInPandas(scored, schema)
+    rare = encoded.select("line", F.explode("rare").alias("word"))
     looked_up = rare.join(counts, "word", "left").groupBy("line").agg(
-        F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log"),
-        F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
+        F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log"),
+        F.count("count").alias("rare_known"),
     )
     rare_log = F.coalesce("rare_log", F.lit(0.0))
     base = F.col("held_log") + rare_log - F.col("n_tokens") * math.log10(model.total + SMOOTHING * (model.distinct + 1))
-    return rows.drop("rare").join(looked_up, "line", "left").select(
+    return rows.join(looked_up, "line", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("held") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),

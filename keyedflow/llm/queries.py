@@ -95,10 +95,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Likelihood of every document, learned from nine tenths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 10, 0)
-    training = docs.where(~held_out)
-    counts = stored(hidden_markov.word_counts(training), "word-counts")
-    model = hidden_markov.train(training, counts)
-    scores = hidden_markov.score(docs, counts, model)
+    counts = stored(hidden_markov.word_counts(docs.where(~held_out)), "word-counts")
+    first = hidden_markov.first_model(counts)
+    encoded = hidden_markov.encode(docs, first)
+    model = hidden_markov.train(encoded.where(~held_out), first)
+    scores = hidden_markov.score(encoded, counts, model)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

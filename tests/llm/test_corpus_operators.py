@@ -200,16 +200,18 @@ def test_language_model_sums_to_one_and_counts_all_words(spark, docs, nothing):
     counts = hidden_markov.word_counts(training)
     seen = Counter(w for r in training.collect() for w in hidden_markov.tokens(r.text))
     assert {w.encode(): n for w, n in counts.collect()} == dict(seen)
-    model = hidden_markov.train(training, counts, states=3, rounds=3)
+    first = hidden_markov.first_model(counts, states=3)
+    encoded = hidden_markov.encode(docs, first)
+    model = hidden_markov.train(encoded.where("doc_id <> 4"), first, rounds=3)
     ids = np.arange(len(model.emit))
     single = 10.0 ** hidden_markov.forward(model, ids, np.ones(len(ids), dtype=int))
     assert single.sum() == pytest.approx(1, abs=1e-4)
-    for r in hidden_markov.score(docs, counts, model).where("doc_id is not null").collect():
+    for r in hidden_markov.score(encoded, counts, model).where("doc_id is not null").collect():
         tokens = hidden_markov.tokens(TEXTS[r.doc_id])
         total = sum(seen.values()) + 0.1 * (len(seen) + 1)
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(t in seen for t in tokens))
         assert r.base_score == pytest.approx(sum(np.log10((seen[t] + 0.1) / total) for t in tokens), rel=1e-6)
-    assert hidden_markov.score(nothing, counts, model).count() == 0
+    assert hidden_markov.score(hidden_markov.encode(nothing, first), counts, model).count() == 0
 
 
 def test_lines_are_judged_before_documents():
