@@ -148,7 +148,11 @@ class Ranks:
 def first_model(counts: DataFrame, states: int = STATES) -> Model:
     """The model to start training from; at most ``HELD_WORDS`` rows reach the driver."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    held = counts.orderBy(F.desc("count"), "word").limit(HELD_WORDS).toPandas()
+    # Words of the same count are held together or not at all; there are few different counts.
+    levels = counts.groupBy("count").agg(F.count("*").alias("words")).toPandas().sort_values("count", ascending=False)
+    fitting = levels[levels["words"].cumsum() <= HELD_WORDS]["count"]
+    held = counts.where(F.col("count") >= (int(fitting.min()) if len(fitting) else total + 1)).toPandas()
+    held = held.sort_values(["count", "word"], ascending=[False, True])
     return _first_model(dict(zip(map(str.encode, held["word"]), held["count"].tolist())), total, distinct, states)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from keyedflow.llm.tables import stored
+
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that one task packs on its own.  Each such group leaves a few
@@ -145,7 +147,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     sequences in memory.  Rows of the full length need no packing.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = pieces.select(*columns)
+    rows = stored(pieces.select(*columns), "packing-pieces")  # else they would be made once more to be counted
     groups = max(1, -(-rows.count() // group_pieces))
     order = F.xxhash64("doc_id", "piece")
 
