@@ -104,7 +104,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(listed, F.array().cast("array<string>")).alias("items"),
     )
-    return real.select(*own, result.alias("contamination"))
+    # What a generator yields is computed once, even if a filter or several columns use it.
+    return real.select(*own, F.explode_outer(F.array(result)).alias("contamination"))
 
 
 def is_contaminated(min_share: float = 0.05) -> Column:

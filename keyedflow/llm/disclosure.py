@@ -135,4 +135,6 @@ def sanitise(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_doubt_bits:
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(fresh, hidden).otherwise(done["text"]).alias("text"))
 
     clean = F.aggregate(F.array_sort(F.concat(*every)), begin, hide, lambda done: F.concat(done["text"], F.substring(F.col("_text"), done["at"] + 1, F.length("_text"))))
-    return rows.select(*own, F.struct(*[F.col(f"_spans.{k}").alias(k) for k in KINDS], clean.alias("text")).alias("disclosure"))
+    result = F.struct(*[F.col(f"_spans.{k}").alias(k) for k in KINDS], clean.alias("text"))
+    # What a generator yields is computed once, even if a filter or several columns use it.
+    return rows.select(*own, F.explode_outer(F.array(result)).alias("disclosure"))

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Bound on the labelled text that a language's automaton is built from, in characters.
-SAMPLE_CHARS = 150_000
+SAMPLE_CHARS = 50_000
 #: Bound on the documents that the sample is drawn from, for each language.
 SAMPLE_DOCUMENTS = 400
 _WORDS = re.compile(r"[^\W\d_]+")
 #: Words whose phrase counts a task remembers, and the bits each count has in them.
-_MEMORY = 300_000
+_MEMORY = 200_000
 _BITS = 40
 
 
@@ -140,4 +140,5 @@ def identify_language(samples: dict[str, str], text: Column) -> Column:
         for texts in batches:
             yield pd.DataFrame([parser.identify(t) for t in texts], columns=["lang_pred", "score"])
 
-    return identified(text)
+    # Otherwise Spark may parse every text once more to filter by the result.
+    return identified.asNondeterministic()(text)

@@ -23,7 +23,7 @@ GROUP_PIECES = 200_000
 #: How byte-level tokenizers cut text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers.
-_MEMORY = 600_000
+_MEMORY = 250_000
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -90,7 +90,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, max_tokens: int = SEQUENCE_TO
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordIds(shared.value)
-        for batch in batches:
+        for batch in (b.iloc[i : i + 1_000] for b in batches for i in range(0, len(b), 1_000)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = known.encode(text or "") + end
