@@ -107,9 +107,14 @@ def csv_field(s: Column | str, delimiter: str = ",") -> Column:
     return F.when(needs, quoted).otherwise(col)
 
 
+def utc_day(seconds: Column) -> Column:
+    """UTC date (yyyy-MM-dd) of epoch seconds, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int")).cast("string")
+
+
 def json_string(s: Column | str) -> Column:
     """A JSON string literal with standard escapes (quote, backslash, controls)."""
-    return F.regexp_extract(F.to_json(F.struct(_col(s).alias("v"))), r'^\{"v":(.*)\}$', 1)
+    return F.regexp_extract(F.to_json(F.struct(_col(s).alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
 
 
 def pairwise_extremes(a: Column | str, b: Column | str) -> tuple[Column, Column]:

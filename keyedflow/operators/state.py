@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyedflow.functions.scalars import utc_day
+
 
 def keyed_latest_map(
     df: DataFrame,
@@ -17,7 +19,7 @@ def keyed_latest_map(
     """Per key, a map from UTC event day (yyyy-MM-dd) to the value of that
     day's last-arrived row.  The latest value per (key, day) is a partial
     aggregate; only one small entry per day reaches the final per-key map."""
-    day = F.date_format(F.timestamp_seconds(F.col(time_s)), "yyyy-MM-dd")
+    day = utc_day(F.col(time_s))
     per_day = df.groupBy(F.col(key), day.alias("_day")).agg(
         F.max(F.struct(F.col(order), F.col(value))).alias("_last")
     )

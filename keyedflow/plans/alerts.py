@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.functions.scalars import utc_day
 from keyedflow.operators import alerts, rolling, state
 from keyedflow.sources import readings
 
@@ -53,10 +54,10 @@ def daily_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
     rises = alerts.rising_alerts_sustained(with_prev, 10, previous="previous")
     both = jumps.select(
-        "sensor_id", F.date_format(F.timestamp_seconds("event_s"), "yyyy-MM-dd").alias("day"), F.lit(1).alias("j"), F.lit(0).alias("r")
+        "sensor_id", utc_day(F.col("event_s")).alias("day"), F.lit(1).alias("j"), F.lit(0).alias("r")
     ).unionByName(
         rises.select(
-            "sensor_id", F.date_format("alert_ts", "yyyy-MM-dd").alias("day"), F.lit(0).alias("j"), F.lit(1).alias("r")
+            "sensor_id", utc_day(F.unix_seconds("alert_ts")).alias("day"), F.lit(0).alias("j"), F.lit(1).alias("r")
         )
     )
     return both.groupBy("sensor_id", "day").agg(

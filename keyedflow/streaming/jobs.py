@@ -93,19 +93,16 @@ def topic_ingest_query(
     output: str,
     quarantine: str,
     checkpoint: str,
-    replay_horizon: str = "1 day",
 ):
     """Ingest both topics exactly once into a readings table.
 
     Replayed copies of a message (same topic, partition and offset) are
-    dropped by streaming de-duplication within ``replay_horizon`` of the
-    broker timestamp, which bounds the de-duplication state.  Each
+    dropped however late they come, and no message is dropped for its age; the
+    state holds the keys of all messages and lies on disk with RocksDB.  Each
     micro-batch writes its valid readings and its quarantined messages to
     batch folders, so a replayed batch overwrites its own output.
     """
-    keyed = messages.withWatermark("msg_ts", replay_horizon).dropDuplicatesWithinWatermark(
-        ["topic", "topic_partition", "topic_offset"]
-    )
+    keyed = messages.dropDuplicates(["topic", "topic_partition", "topic_offset"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_topic_messages(batch, deduplicate=False).persist()

@@ -11,12 +11,19 @@ from keyedflow.schema import RAW_MESSAGES_SCHEMA, READINGS_SCHEMA, TEXT_LINES_SC
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Files of table ``name`` in ``folder`` (``name.parquet`` or a folder of
-    parts named ``name*.parquet``) as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Files of table ``name`` in ``folder`` as a stream with a declared schema.
+
+    ``name.parquet`` may be a folder of part files or one file; where neither
+    is there yet, files named ``name*.parquet`` are taken as they arrive."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    df = reader.parquet(folder)
+    if store.exists(path) and store.getFileStatus(path).isDirectory():
+        df = reader.parquet(path.toString())
+    else:
+        df = reader.option("pathGlobFilter", f"{name}.parquet" if store.exists(path) else f"{name}*.parquet").parquet(folder)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -55,3 +55,19 @@ def test_csv_field(spark, raw, expected):
 def test_json_string(spark):
     got = spark.createDataFrame([('a"b\\c\n',)], "s string").select(json_string("s")).first()[0]
     assert got == '"a\\"b\\\\c\\n"'
+
+
+def test_days_hours_and_json_do_not_depend_on_session_or_line_separators(spark):
+    from pyspark.sql import functions as F
+
+    from keyedflow.functions.scalars import json_string, utc_day
+    from keyedflow.sinks.files import hourly_bucket
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        row = spark.range(1).select(F.timestamp_seconds(F.lit(1741032000)).alias("arrival_ts"), F.lit("a b").alias("s"))
+        got = row.select(utc_day(F.lit(1741032000)), hourly_bucket(), json_string("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got[0] == "2025-03-03" and got[1] == "2025-03-03--20" and got[2] == '"a b"'

@@ -309,3 +309,25 @@ def test_windowed_min_stream_matches_batch_firings(spark, make_readings, tmp_pat
     late_got = sorted(r["seq"] for r in spark.read.parquet(lo_).collect())
     late_want = sorted(r["seq"] for r in lateness.late_rows(labelled, ["seq"]).collect())
     assert late_got == late_want and late_want
+
+
+def test_old_messages_and_late_copies_are_taken_in_once_from_a_folder_table(spark, tmp_path):
+    import datetime as dt
+
+    from keyedflow.streaming.jobs import topic_ingest_query
+    from keyedflow.streaming.sources import stream_messages
+
+    day = dt.datetime(2025, 3, 9)
+    ddl = "topic string, topic_partition int, topic_offset long, msg_ts timestamp, payload string"
+    folder = str(tmp_path / "in")
+
+    def land(rows):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(f"{folder}/sensor_messages.parquet")
+        query = topic_ingest_query(stream_messages(spark, folder), str(tmp_path / "out"), str(tmp_path / "bad"), str(tmp_path / "cp"))
+        query.trigger(availableNow=True).start().awaitTermination(120)
+
+    new = [("sensor", 0, i, day, f"sensor_1,{1741000000 + i},20.5") for i in range(10)]
+    old = [("sensor_tsv", 0, i, day - dt.timedelta(days=6), f"sensor_2\t{1741000000 + i}\t20.5") for i in range(5)]
+    land(new)
+    land(old + new[:3])
+    assert spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "out")).count() == 15
