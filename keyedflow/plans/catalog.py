@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, quality, streams, transforms, udfs, windows
+from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, monitoring, quality, streams, transforms, udfs, windows
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "char_count_batch": aggregates.char_count_batch,
@@ -79,4 +79,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "window_min_by": windows.window_min_by,
     "redelivery_report": quality.redelivery_report,
     "sensor_id_variants": quality.sensor_id_variants,
+    "landed_file_audit": monitoring.landed_file_audit,
+    "overheating_episodes": monitoring.overheating_episodes,
+    "faulty_spike_readings": monitoring.faulty_spike_readings,
+    "sensor_uptime_daily": monitoring.sensor_uptime_daily,
+    "reading_history_backfill": monitoring.reading_history_backfill,
+    "topic_monitoring_run": monitoring.topic_monitoring_run,
+    "jump_alerts_stream_restart": streams.jump_alerts_stream_restart,
 }

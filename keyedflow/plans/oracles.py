@@ -5,7 +5,7 @@ Jobs whose result SQL cannot state (the user-defined keyed process) have no
 entry.
 """
 
-from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, quality, streams, transforms, udfs, windows
+from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, monitoring, quality, streams, transforms, udfs, windows
 
 ORACLE_SQL = {
     "char_count_batch": aggregates.CHARACTER_COUNTS_REFERENCE_SQL,
@@ -81,4 +81,11 @@ ORACLE_SQL = {
     "window_min_by": windows.WINDOW_MIN_BY_REFERENCE_SQL,
     "redelivery_report": quality.REDELIVERY_REFERENCE_SQL,
     "sensor_id_variants": quality.SENSOR_ID_VARIANTS_REFERENCE_SQL,
+    "landed_file_audit": monitoring.FILE_AUDIT_REFERENCE_SQL,
+    "overheating_episodes": monitoring.OVERHEATING_REFERENCE_SQL,
+    "faulty_spike_readings": monitoring.SPIKES_REFERENCE_SQL,
+    "sensor_uptime_daily": monitoring.UPTIME_REFERENCE_SQL,
+    "reading_history_backfill": monitoring.READING_HISTORY_REFERENCE_SQL,
+    "topic_monitoring_run": monitoring.TOPIC_MONITORING_REFERENCE_SQL,
+    "jump_alerts_stream_restart": streams.JUMPS_BY_RUN_REFERENCE_SQL,
 }

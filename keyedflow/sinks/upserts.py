@@ -43,6 +43,25 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, values: Seque
     return df.groupBy(*keys).agg(last).select(*keys, *[F.col("_l")[v].alias(v) for v in values])
 
 
+def append_counts(counts: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Bring a Parquet table of counts per key up to ``counts`` and return it.
+
+    Only differences from the stored sums are appended, so nothing is rewritten
+    and repeating a run adds no row.
+    """
+    spark = counts.sparkSession
+    values = [c for c in counts.columns if c not in keys]
+    sums = [F.sum(c).cast("long").alias(c) for c in values]
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    changes = counts
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        stored = spark.read.schema(counts.schema).parquet(path).select(*keys, *[(-F.col(c)).alias(c) for c in values])
+        changed = F.greatest(*[F.abs(c) for c in values], F.lit(0)) > 0
+        changes = counts.unionByName(stored).groupBy(*keys).agg(*sums).where(changed)
+    changes.write.mode("append").parquet(path)
+    return spark.read.schema(counts.schema).parquet(path).groupBy(*keys).agg(*sums)
+
+
 def _batched(rows: Iterable[Any], size: int):
     batch = []
     for r in rows:

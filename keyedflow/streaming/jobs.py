@@ -128,17 +128,26 @@ def topic_ingest_query(
     return keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
-def jump_alert_query(readings: DataFrame, output: str, checkpoint: str, threshold: float = 10.0):
-    """Jump alerts with the last temperature per sensor in keyed state."""
+def _jump_alerts(readings: DataFrame, threshold: float) -> DataFrame:
     use_rocksdb_state(readings.sparkSession)
-    alerts = (
+    return (
         usable(readings)
         .select("seq", "sensor_id", "temperature")
         .groupBy("sensor_id")
         .transformWithStateInPandas(JumpAlertProcessor(threshold), JUMP_ALERT_SCHEMA, "append", "None")
     )
+
+
+def jump_alert_batches_query(readings: DataFrame, output: str, checkpoint: str, threshold: float = 10.0):
+    """Jump alerts in a folder per micro-batch; a restarted job may name another output."""
+    alerts = _jump_alerts(readings, threshold)
+    return alerts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda b, i: write_batch_folder(b, output, i))
+
+
+def jump_alert_query(readings: DataFrame, output: str, checkpoint: str, threshold: float = 10.0):
+    """Jump alerts with the last temperature per sensor in keyed state."""
     return (
-        alerts.writeStream.outputMode("append")
+        _jump_alerts(readings, threshold).writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
