@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from keyedflow.operators.scan import DEFAULT_SEQ_BLOCK, Scan, keyed_scan, seq_blocks
 
 # Sum temperatures exactly as decimals so the running average, and whether it
-# changed, do not depend on the order in which partial sums are combined.
+# changed, do not depend on the order in which partial sums are combined.  What
+# a decimal can't hold (finer digits, huge or infinite values) is summed apart.
 _EXACT = "decimal(38,6)"
+_EXACT_BELOW = 1e20
 
 
 def retract_stream(
@@ -85,21 +87,29 @@ def average_changelog(
     row whose new average equals the previous one emits nothing.
 
     Sums are exact decimals, so "equal" is decided exactly: the average is
-    unchanged iff ``value * n_before == sum_before``.
+    unchanged iff ``value * n_before == sum_before``.  Digits beyond the sixth
+    decimal, huge and infinite values are kept in a second sum of doubles.
     """
-    v = F.col(value).cast(_EXACT)
+    v = F.col(value)
+    exact = F.when(F.abs(v) < _EXACT_BELOW, v.cast(_EXACT)).otherwise(F.lit(0).cast(_EXACT))
     scanned = keyed_scan(
-        df.withColumn("_v", v),
+        df.withColumn("_v", exact).withColumn("_e", v - F.col("_v").cast("double")),
         [key],
         [order],
-        [Scan("_s", "sum", F.col("_v")), Scan("_n", "sum", F.lit(1).cast("long"))],
+        [
+            Scan("_s", "sum", F.col("_v")),
+            Scan("_n", "sum", F.lit(1).cast("long")),
+            Scan("_r", "sum", F.col("_e")),
+            Scan("_pr", "sum", F.col("_e"), exclusive=True),
+        ],
         seq_blocks(order, block_size),
     )
     ps = F.col("_s") - F.col("_v")
     pn = F.col("_n") - F.lit(1)
-    new = F.col("_s").cast("double") / F.col("_n")
-    old = F.when(pn > 0, ps.cast("double") / pn)
-    same = (pn > 0) & (F.col("_v") * pn.cast("decimal(20,0)") == ps)
+    new = (F.col("_s").cast("double") + F.col("_r")) / F.col("_n")
+    old = F.when(pn > 0, (ps.cast("double") + F.col("_pr")) / pn)
+    kept = (F.col("_v") * pn.cast("decimal(20,0)") == ps) & (F.col("_e") * pn == F.col("_pr"))
+    same = (pn > 0) & (kept | (new == old))
     msgs = F.array(
         F.struct(F.lit(False).alias("is_add"), old.alias("avg_temp")),
         F.struct(F.lit(True).alias("is_add"), new.alias("avg_temp")),

@@ -159,7 +159,7 @@ def test_append_refuses_updating_results(spark, tmp_path):
 
     lines = spark.createDataFrame([("x",)], "line string")
     with pytest.raises(UpdatingResultError):
-        append_lines(lines, str(tmp_path / "o"), updating=True)
+        append_lines(lines.groupBy("line").count().select("line"), str(tmp_path / "o"))
     stream = spark.readStream.format("rate").load().groupBy("value").count().select(F.col("value").cast("string").alias("line"))
     with pytest.raises(Exception):
         append_lines_stream(stream, str(tmp_path / "s"), str(tmp_path / "ck")).stop()
