@@ -2,8 +2,9 @@
 
 Latent states choose words and follow each other; Baum-Welch counts of all
 partitions are added up in Spark, and the driver only turns the sums into new
-probabilities.  The most frequent words have emission probabilities of their
-own.  All others form one class, in which a word's share follows its count.
+probabilities.  Every word has emission probabilities of its own.  Each task
+holds those of the most frequent words; those of all others stay in a table,
+which is joined to the texts in every round.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,7 @@ from keyedflow.llm.tables import stored
 
 STATES = 5
 ROUNDS = 4
-#: Words with their own emission probabilities, and words whose counts every task holds.
-EMITTED_WORDS = 20_000
+#: Most frequent words, whose counts and emissions every task holds.
 HELD_WORDS = 200_000
 #: Added to every count; words never seen share one such part.
 SMOOTHING = 0.1
@@ -40,23 +41,22 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class Model:
-    """Probabilities of first states, next states and words, and the word counts behind them."""
+    """Probabilities of first and next states, expected emissions, and the word counts behind them."""
 
     start: np.ndarray
     move: np.ndarray
-    emit: np.ndarray  # a row for each frequent word, then one for all others
-    counts: dict[bytes, int]  # of the most frequent words, in order
+    sums: np.ndarray  # expected emissions by state of each held word, then a row of zeros
+    totals: np.ndarray  # those of all words together
+    counts: dict[bytes, int]  # of the held words, in order
     total: int
     distinct: int
 
-    @property
-    def others(self) -> int:
-        return len(self.emit) - 1
-
-    def rest(self) -> float:
-        """Smoothed count of all words without an emission probability of their own, unseen ones included."""
-        own = sum(c for _, c in zip(range(self.others), self.counts.values()))
-        return self.total - own + SMOOTHING * (self.distinct - self.others + 1)
+    def emissions(self, numbers: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """Probability of each token by state; ``rare`` has the expected emissions of those without a number."""
+        sums = self.sums[numbers]
+        sums[numbers == len(self.counts)] = rare
+        part = SMOOTHING / len(self.start)
+        return ((sums + part) / (self.totals + part * (self.distinct + 1))).astype(np.float32)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -81,23 +81,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _segments(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids as rows of one time step each, padded, and which of them are real."""
-    width = -(-len(ids) // SEGMENT_TOKENS)
-    padded = np.zeros(width * SEGMENT_TOKENS, dtype=np.int64)
-    padded[: len(ids)] = ids
-    real = np.arange(len(padded)) < len(ids)
-    return padded.reshape(width, SEGMENT_TOKENS).T, real.reshape(width, SEGMENT_TOKENS).T
+def _segments(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Emission probabilities of tokens as rows of one time step each, padded, and which of them are real."""
+    width = -(-len(seen) // SEGMENT_TOKENS)
+    padded = np.ones((width * SEGMENT_TOKENS, seen.shape[1]), dtype=np.float32)
+    padded[: len(seen)] = seen
+    real = np.arange(len(padded)) < len(seen)
+    return padded.reshape(width, SEGMENT_TOKENS, -1).transpose(1, 0, 2), real.reshape(width, SEGMENT_TOKENS).T
 
 
-def expected_counts(model: Model, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected first states, moves and emissions of a run of tokens, cut into segments."""
-    steps, real = _segments(ids)
-    seen = np.where(real[:, :, None], model.emit[steps], 1).astype(np.float32)
+def expected_counts(model: Model, tokens_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch: expected first states, moves and states of a run of tokens, cut into segments."""
+    seen, real = _segments(tokens_seen)
     ahead = np.empty_like(seen)
-    scale = np.empty(steps.shape, dtype=np.float32)
+    scale = np.empty(real.shape, dtype=np.float32)
     now = model.start[None, :] * seen[0]
-    for t in range(len(steps)):
+    for t in range(len(seen)):
         if t:
             now = (ahead[t - 1] @ model.move) * seen[t]
         scale[t] = now.sum(axis=1)
@@ -105,33 +104,19 @@ def expected_counts(model: Model, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     back = np.ones_like(seen[0])
     moves = np.zeros_like(model.move)
     states = np.empty_like(seen)
-    for t in range(len(steps) - 1, -1, -1):
+    for t in range(len(seen) - 1, -1, -1):
         states[t] = ahead[t] * back * real[t][:, None]
         if t:
             onward = seen[t] * back / scale[t][:, None]
             moves += ahead[t - 1].T @ (onward * real[t][:, None])
             back = onward @ model.move.T
-    flat, weights = steps.ravel(), states.reshape(-1, states.shape[2])
-    emitted = np.stack([np.bincount(flat, weights[:, k], len(model.emit)) for k in range(weights.shape[1])], axis=1)
-    return states[0].sum(axis=0), moves * model.move, emitted
-
-
-def _first_model(counts: dict[bytes, int], total: int, distinct: int, states: int) -> Model:
-    """Every state starts near the overall word frequencies, and tends to last."""
-    frequent = np.array([*list(counts.values())[:EMITTED_WORDS], 0], dtype=np.float64)
-    frequent[-1] = total - frequent.sum() + SMOOTHING
-    noise = np.random.default_rng(11).gamma(1.0, 1.0, (len(frequent), states)) + 0.05
-    noise[-1] = 1
-    emit = frequent[:, None] * noise
-    move = np.full((states, states), 0.1 / max(1, states - 1)) + np.eye(states) * (0.9 - 0.1 / max(1, states - 1))
-    return Model(np.full(states, 1 / states, dtype=np.float32), (move / move.sum(axis=1, keepdims=True)).astype(np.float32), (emit / emit.sum(axis=0)).astype(np.float32), counts, total, distinct)
+    return states[0].sum(axis=0), moves * model.move, states.transpose(1, 0, 2).reshape(-1, states.shape[2])[: len(tokens_seen)]
 
 
-def improve(model: Model, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> Model:
+def improve(model: Model, start: np.ndarray, moves: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> Model:
     """The most likely probabilities for some expected counts, smoothed."""
-    first, move, emit = start + 1, moves + 1, emitted + SMOOTHING / len(start)
-    norm = lambda x, axis: (x / x.sum(axis=axis, keepdims=True)).astype(np.float32)
-    return Model(norm(first, 0), norm(move, 1), norm(emit, 0), model.counts, model.total, model.distinct)
+    norm = lambda x: (x / x.sum(axis=-1, keepdims=True)).astype(np.float32)
+    return Model(norm(start + 1), norm(moves + 1), sums.astype(np.float32), totals, model.counts, model.total, model.distinct)
 
 
 class Ranks:
@@ -145,22 +130,34 @@ class Ranks:
         return np.fromiter((get(w, none) for t in texts for w in t), dtype=np.int32)
 
 
-def first_model(counts: DataFrame, states: int = STATES) -> Model:
-    """The model to start training from; at most ``HELD_WORDS`` rows reach the driver."""
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+def first_model(counts: DataFrame, states: int = STATES) -> tuple[Model, DataFrame]:
+    """The model to start training from, and the emissions of the words that it doesn't hold.
+
+    Every state starts near the overall word frequencies, and tends to last.
+    At most ``HELD_WORDS`` words reach the driver.  The others are rows of
+    ``word`` (hash), ``count`` and ``sums`` (expected emissions by state).
+    """
+    uniform = lambda k: (F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1 << 40)) + 0.5) / (1 << 40)
+    sums = F.array(*[(F.col("count") * (0.05 - F.log(uniform(k))) / states).cast("float") for k in range(states)])
+    words = counts.select("word", "count", sums.alias("sums"))
+    total, distinct, *totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), *[F.coalesce(F.sum(F.col("sums")[k]), F.lit(0.0)) for k in range(states)]).first()
     # Words of the same count are held together or not at all; there are few different counts.
     levels = counts.groupBy("count").agg(F.count("*").alias("words")).toPandas().sort_values("count", ascending=False)
     fitting = levels[levels["words"].cumsum() <= HELD_WORDS]["count"]
-    held = counts.where(F.col("count") >= (int(fitting.min()) if len(fitting) else total + 1)).toPandas()
-    held = held.sort_values(["count", "word"], ascending=[False, True])
-    return _first_model(dict(zip(map(str.encode, held["word"]), held["count"].tolist())), total, distinct, states)
+    least = int(fitting.min()) if len(fitting) else total + 1
+    held = words.where(F.col("count") >= least).toPandas().sort_values(["count", "word"], ascending=[False, True])
+    own = np.array([*held["sums"], np.zeros(states)], dtype=np.float32)
+    move = np.full((states, states), 0.1 / max(1, states - 1)) + np.eye(states) * (0.9 - 0.1 / max(1, states - 1))
+    move = (move / move.sum(axis=1, keepdims=True)).astype(np.float32)
+    model = Model(np.full(states, 1 / states, dtype=np.float32), move, own, np.array(totals), dict(zip(map(str.encode, held["word"]), held["count"].tolist())), total, distinct)
+    return model, words.where(F.col("count") < least).select(F.xxhash64("word").alias("word"), "count", "sums")
 
 
 def encode(docs: DataFrame, model: Model) -> DataFrame:
     """Write every text as word numbers, so that each round of training can start from them.
 
     Returns ``line``, ``doc_id``, ``numbers`` (binary, 32 bits for each token)
-    and the ``rare`` words, which have no number of their own.
+    and the hashes of the ``rare`` words, which have no number of their own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -176,47 +173,80 @@ def encode(docs: DataFrame, model: Model) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text").mapInPandas(encoded, f"doc_id {kind}, numbers binary, rare array<string>")
+    rows = rows.withColumn("rare", F.transform("rare", lambda w: F.xxhash64(w)))
     return stored(rows.withColumn("line", F.monotonically_increasing_id()), "language-model")
 
 
-def train(encoded: DataFrame, model: Model, rounds: int = ROUNDS) -> Model:
-    """Fit the model to all encoded texts.
+def with_emissions(encoded: DataFrame, emissions: DataFrame, states: int) -> DataFrame:
+    """Add ``counts`` and ``sums`` of the rare words of every text, in their order; words never seen have zeros."""
+    places = encoded.select("line", F.posexplode("rare").alias("at", "word")).join(emissions, "word", "left")
+    sums = F.coalesce("sums", F.array_repeat(F.lit(0.0).cast("float"), states))
+    each = F.struct("at", F.coalesce("count", F.lit(0)).alias("count"), sums.alias("sums"))
+    found = places.groupBy("line").agg(F.sort_array(F.collect_list(each)).alias("found"))
+    return encoded.join(found.select("line", F.col("found.count").alias("counts"), F.flatten("found.sums").alias("sums")), "line", "left")
+
+
+def _joined(lists: Iterable[np.ndarray | None], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=kind), *(x for x in lists if x is not None)])
+
+
+def train(encoded: DataFrame, model: Model, emissions: DataFrame, rounds: int = ROUNDS) -> tuple[Model, DataFrame]:
+    """Fit the model and the emissions of the words that it doesn't hold to all encoded texts.
 
-    Each round adds up, for every frequent word, its expected emissions by
-    state.  The sums have at most ``EMITTED_WORDS`` rows and a few more, however
-    large the corpus is, and only they reach the driver.
+    Each round adds up, for every word, its expected emissions by state.  Only
+    those of held words reach the driver; all others are the next table.
     """
     states = len(model.start)
     columns = [f"s{k}" for k in range(states)]
+    # Texts are dealt out once, to where the emissions of their rare words are brought in every round.
+    texts = encoded.select("line", "numbers", "rare").repartition("line").persist(StorageLevel.DISK_ONLY)
     for _ in range(rounds):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             current = shared.value
-            sums = [np.zeros(states), np.zeros((states, states)), np.zeros((len(current.emit), states))]
-            for batch in batches:
-                ids = np.minimum(np.frombuffer(b"".join(batch["numbers"]), dtype=np.int32), current.others)
-                for i in range(0, len(ids), 1 << 18):
-                    for so_far, part in zip(sums, expected_counts(current, ids[i : i + (1 << 18)])):
-                        so_far += part
-            rows = np.vstack([sums[0][None, :], sums[1], sums[2]])
-            out = pd.DataFrame(rows, columns=columns)
-            out.insert(0, "row", np.arange(len(rows)))
-            yield out[rows.any(axis=1)]
-
-        schema = "row int, " + ", ".join(f"{c} double" for c in columns)
-        sums = encoded.select("numbers").mapInPandas(expect, schema).groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
-        table = np.zeros((1 + states + len(model.emit), states))
-        table[sums["row"].to_numpy(dtype=int)] = sums[columns].to_numpy(dtype=float)
-        model = improve(model, table[0], table[1 : 1 + states], table[1 + states :])
+            held = len(current.counts)
+            start, moves, sums = np.zeros(states), np.zeros((states, states)), np.zeros((held + 1, states))
+            for whole in batches:
+                for i in range(0, len(whole), 500):
+                    batch = whole.iloc[i : i + 500]
+                    numbers = np.frombuffer(b"".join(batch["numbers"]), dtype=np.int32)
+                    seen = current.emissions(numbers, _joined(batch["sums"], np.float32).reshape(-1, states))
+                    first, moved, each = expected_counts(current, seen)
+                    start += first
+                    moves += moved
+                    for k in range(states):
+                        sums[:, k] += np.bincount(numbers, each[:, k], held + 1)
+                    out = pd.DataFrame(each[numbers == held], columns=columns)
+                    out.insert(0, "row", -1)
+                    out.insert(1, "word", _joined(batch["rare"], np.int64))
+                    yield out
+            # The last row has the words that aren't held, for the totals.
+            out = pd.DataFrame(np.vstack([start[None, :], moves, sums]), columns=columns)
+            out.insert(0, "row", np.arange(len(out)))
+            out.insert(1, "word", 0)
+            yield out[out[columns].any(axis=1)]
+
+        schema = "row int, word long, " + ", ".join(f"{c} double" for c in columns)
+        expected = with_emissions(texts, emissions, states).select("numbers", "rare", "sums").mapInPandas(expect, schema)
+        expected = stored(expected.groupBy("row", "word").agg(F.count("*").alias("count"), *[F.sum(c).alias(c) for c in columns]), "language-emissions")
+        own = expected.where("row >= 0").toPandas()
+        table = np.zeros((1 + states + len(model.sums), states))
+        table[own["row"].to_numpy(dtype=int)] = own[columns].to_numpy(dtype=float)
+        sums = table[1 + states :]
+        totals = sums.sum(axis=0)
+        sums[-1] = 0
+        model = improve(model, table[0], table[1 : 1 + states], sums, totals)
+        emissions = expected.where("row < 0").select("word", "count", F.array(*[F.col(c).cast("float") for c in columns]).alias("sums"))
         shared.destroy()
-    return model
+    texts.unpersist()
+    return model, emissions
 
 
-def forward(model: Model, flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Exact log10 likelihood of sequences of word numbers, by the scaled forward recursion.
+def forward(model: Model, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Exact log10 likelihood of texts, by the scaled forward recursion.
 
-    ``flat`` holds one text after the other, none of them empty.  All texts take a step together, the longest first, so that those still
+    ``seen`` holds the emission probabilities of one text after the other, none of them empty.  All texts take a step together, the longest first, so that those still
     running are always the first ones.
     """
     order = np.argsort(-lengths, kind="stable")
@@ -225,7 +255,7 @@ def forward(model: Model, flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     running = np.searchsorted(-sorted_lengths, -np.arange(1, sorted_lengths[0] + 1), side="right")
     now = np.repeat(model.start[None, :], len(lengths), axis=0)
     for t, n in enumerate(running):
-        now = (now[:n] @ model.move if t else now) * model.emit[flat[begins[:n] + t]]
+        now = (now[:n] @ model.move if t else now) * seen[begins[:n] + t]
         scale = now.sum(axis=1)
         now /= scale[:, None]
         result[:n] += np.log10(scale)
@@ -234,48 +264,36 @@ def forward(model: Model, flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return out
 
 
-def score(encoded: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
+def score(encoded: DataFrame, model: Model, emissions: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every document.
 
     ``score`` is the model's log10 probability of the text with its end,
     ``base_score`` that of a smoothed unigram model, ``n_known`` the tokens with
-    a count.  A null text is empty and has its end only.  Words beyond the
-    ``HELD_WORDS`` most frequent get their counts by a join, so the whole
+    a count.  A null text is empty and has its end only.  Words that the model
+    doesn't hold get their counts and emissions by a join, so the whole
     vocabulary takes part, whatever its size.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = shared.value
-        logs = np.log10(np.array([*m.counts.values(), 1 - SMOOTHING]) + SMOOTHING)  # 0 for words that aren't held
+        own = np.array([*m.counts.values(), 0])
+        whole_log = math.log10(m.total + SMOOTHING * (m.distinct + 1))
         for whole in batches:
-            for i in range(0, len(whole), 4_000):
-                batch = whole.iloc[i : i + 4_000]
-                rank = np.frombuffer(b"".join(batch["numbers"]), dtype=np.int32)
+            for i in range(0, len(whole), 2_000):
+                batch = whole.iloc[i : i + 2_000]
+                numbers = np.frombuffer(b"".join(batch["numbers"]), dtype=np.int32)
                 lengths = np.array([len(n) // 4 for n in batch["numbers"]])
                 begins = np.cumsum(lengths) - lengths
-                other, held = rank >= m.others, rank < len(m.counts)
-                each = lambda values: np.add.reduceat(values, begins)
-                out = pd.DataFrame({"line": batch["line"].to_numpy(), "doc_id": batch["doc_id"].to_numpy(), "n_tokens": lengths})
-                out["path"] = forward(m, np.minimum(rank, m.others), lengths)
-                out["n_other"], out["held"] = each(other.astype(np.int64)), each(held.astype(np.int64))
-                out["held_log"], out["other_log"] = each(logs[rank]), each(logs[rank] * other)
+                counts = own[numbers]
+                counts[numbers == len(m.counts)] = _joined(batch["counts"], np.int64)
+                seen = m.emissions(numbers, _joined(batch["sums"], np.float32).reshape(-1, len(m.start)))
+                out = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n_tokens": lengths})
+                out["n_known"] = np.add.reduceat((counts > 0).astype(np.int64), begins)
+                out["base_score"] = np.add.reduceat(np.log10(counts + SMOOTHING), begins) - lengths * whole_log
+                out["score"] = forward(m, seen, lengths)
                 yield out
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    schema = f"line long, doc_id {kind}, n_tokens long, path double, n_other long, held long, held_log double, other_log double"
-    rows = encoded.select("line", "doc_id", "numbers").mapInPandas(scored, schema)
-    rare = encoded.select("line", F.explode("rare").alias("word"))
-    looked_up = rare.join(counts, "word", "left").groupBy("line").agg(
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log"),
-        F.count("count").alias("rare_known"),
-    )
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
-    base = F.col("held_log") + rare_log - F.col("n_tokens") * math.log10(model.total + SMOOTHING * (model.distinct + 1))
-    return rows.join(looked_up, "line", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("held") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        base.alias("base_score"),
-        (F.col("path") + F.col("other_log") + rare_log - F.col("n_other") * math.log10(model.rest())).alias("score"),
-    )
+    rows = with_emissions(encoded, emissions, len(model.start)).select("doc_id", "numbers", "counts", "sums")
+    return rows.mapInPandas(scored, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")

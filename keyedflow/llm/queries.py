@@ -96,10 +96,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 10, 0)
     counts = stored(hidden_markov.word_counts(docs.where(~held_out)), "word-counts")
-    first = hidden_markov.first_model(counts)
+    first, emissions = hidden_markov.first_model(counts)
     encoded = hidden_markov.encode(docs, first)
-    model = hidden_markov.train(encoded.where(~held_out), first)
-    scores = hidden_markov.score(encoded, counts, model)
+    model, emissions = hidden_markov.train(encoded.where(~held_out), first, emissions)
+    scores = hidden_markov.score(encoded, model, emissions)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -200,18 +200,40 @@ def test_language_model_sums_to_one_and_counts_all_words(spark, docs, nothing):
     counts = hidden_markov.word_counts(training)
     seen = Counter(w for r in training.collect() for w in hidden_markov.tokens(r.text))
     assert {w.encode(): n for w, n in counts.collect()} == dict(seen)
-    first = hidden_markov.first_model(counts, states=3)
+    first, emissions = hidden_markov.first_model(counts, states=3)
     encoded = hidden_markov.encode(docs, first)
-    model = hidden_markov.train(encoded.where("doc_id <> 4"), first, rounds=3)
-    ids = np.arange(len(model.emit))
-    single = 10.0 ** hidden_markov.forward(model, ids, np.ones(len(ids), dtype=int))
+    model, emissions = hidden_markov.train(encoded.where("doc_id <> 4"), first, emissions, rounds=3)
+    ids = np.arange(len(model.sums))
+    single = 10.0 ** hidden_markov.forward(model, model.emissions(ids, np.zeros((1, 3))), np.ones(len(ids), dtype=int))
     assert single.sum() == pytest.approx(1, abs=1e-4)
-    for r in hidden_markov.score(encoded, counts, model).where("doc_id is not null").collect():
+    for r in hidden_markov.score(encoded, model, emissions).where("doc_id is not null").collect():
         tokens = hidden_markov.tokens(TEXTS[r.doc_id])
         total = sum(seen.values()) + 0.1 * (len(seen) + 1)
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(t in seen for t in tokens))
         assert r.base_score == pytest.approx(sum(np.log10((seen[t] + 0.1) / total) for t in tokens), rel=1e-6)
-    assert hidden_markov.score(hidden_markov.encode(nothing, first), counts, model).count() == 0
+    assert hidden_markov.score(hidden_markov.encode(nothing, first), model, emissions).count() == 0
+
+
+def test_language_model_learns_the_states_of_rare_words(spark, monkeypatch):
+    # Made-up texts of two topics.  All but the five most frequent words have their emissions in a table.
+    rng = random.Random(1)
+    topics = [[f"{t}{i}" for i in range(40)] for t in "ab"]
+    texts = [(i, " ".join(rng.choice(topics[i % 2]) if rng.random() < 0.8 else f"common{rng.randrange(4)}" for _ in range(50))) for i in range(200)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    counts = hidden_markov.word_counts(table)
+    results = []
+    for held in (5, 200_000):
+        monkeypatch.setattr(hidden_markov, "HELD_WORDS", held)
+        first, emissions = hidden_markov.first_model(counts, states=2)
+        assert len(first.counts) == min(held, 85)
+        encoded = hidden_markov.encode(table, first).coalesce(1)
+        model, emissions = hidden_markov.train(encoded, first, emissions, rounds=12)
+        assert emissions.count() == 85 - len(first.counts)
+        results.append({r.doc_id: r for r in hidden_markov.score(encoded, model, emissions).collect()})
+    few, all_held = results
+    assert all(few[i].base_score == pytest.approx(all_held[i].base_score) for i in few)
+    # Knowing the topic halves the words to choose from: about 0.3 for each of its 40 words.
+    assert all(np.mean([r.score - r.base_score for r in rows.values()]) > 6 for rows in results)
 
 
 def test_lines_are_judged_before_documents():
