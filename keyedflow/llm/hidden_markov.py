@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.tables import stored
 
-STATES = 5
+STATES = 6
 ROUNDS = 4
 #: Most frequent words, whose counts and emissions every task holds.
 HELD_WORDS = 200_000

@@ -200,6 +200,7 @@ def test_language_model_sums_to_one_and_counts_all_words(spark, docs, nothing):
     counts = hidden_markov.word_counts(training)
     seen = Counter(w for r in training.collect() for w in hidden_markov.tokens(r.text))
     assert {w.encode(): n for w, n in counts.collect()} == dict(seen)
+    assert len(hidden_markov.first_model(counts)[0].start) == 6
     first, emissions = hidden_markov.first_model(counts, states=3)
     encoded = hidden_markov.encode(docs, first)
     model, emissions = hidden_markov.train(encoded.where("doc_id <> 4"), first, emissions, rounds=3)
