@@ -29,7 +29,8 @@ ROUNDS = 4
 HELD_WORDS = 200_000
 #: Added to every count; words never seen share one such part.
 SMOOTHING = 0.1
-SEGMENT_TOKENS = 128
+#: Tokens of texts that are learned from together; a longer text is taken in parts, one after the other.
+PART_TOKENS = 1 << 19
 #: The end of a text.  No word holds a space.
 END = b" "
 
@@ -81,36 +82,73 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _segments(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Emission probabilities of tokens as rows of one time step each, padded, and which of them are real."""
-    width = -(-len(seen) // SEGMENT_TOKENS)
-    padded = np.ones((width * SEGMENT_TOKENS, seen.shape[1]), dtype=np.float32)
-    padded[: len(seen)] = seen
-    real = np.arange(len(padded)) < len(seen)
-    return padded.reshape(width, SEGMENT_TOKENS, -1).transpose(1, 0, 2), real.reshape(width, SEGMENT_TOKENS).T
-
-
-def expected_counts(model: Model, tokens_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected first states, moves and states of a run of tokens, cut into segments."""
-    seen, real = _segments(tokens_seen)
-    ahead = np.empty_like(seen)
-    scale = np.empty(real.shape, dtype=np.float32)
-    now = model.start[None, :] * seen[0]
-    for t in range(len(seen)):
-        if t:
-            now = (ahead[t - 1] @ model.move) * seen[t]
-        scale[t] = now.sum(axis=1)
-        ahead[t] = now / scale[t][:, None]
-    back = np.ones_like(seen[0])
-    moves = np.zeros_like(model.move)
-    states = np.empty_like(seen)
-    for t in range(len(seen) - 1, -1, -1):
-        states[t] = ahead[t] * back * real[t][:, None]
-        if t:
-            onward = seen[t] * back / scale[t][:, None]
-            moves += ahead[t - 1].T @ (onward * real[t][:, None])
-            back = onward @ model.move.T
-    return states[0].sum(axis=0), moves * model.move, states.transpose(1, 0, 2).reshape(-1, states.shape[2])[: len(tokens_seen)]
+def _in_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order in which texts take their steps together, the longest first.
+
+    Gives that order, the number of texts still running at each step, which are
+    always the first ones, and the places of all tokens, step by step.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    begins = (np.cumsum(lengths) - lengths)[order]
+    running = np.searchsorted(-lengths[order], -np.arange(1, lengths.max() + 1), side="right")
+    step = np.repeat(np.arange(len(running)), running)
+    return order, running, begins[np.arange(len(step)) - (np.cumsum(running) - running)[step]] + step
+
+
+def expected_counts(model: Model, seen: np.ndarray, lengths: np.ndarray, before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch over whole texts: expected first states, moves, and states of every token.
+
+    ``seen`` holds emission probabilities as for ``forward``.  If the only text
+    goes on from an earlier part, ``before`` has the state probabilities at the
+    end of that part.  Those at the end of the longest text come last.
+    """
+    _, running, places = _in_step(lengths)
+    seen = seen[places]
+    ends = np.cumsum(running)
+    ahead, scale = np.empty_like(seen), np.empty((len(seen), 1), dtype=np.float32)
+    now = np.repeat(model.start[None, :], len(lengths), axis=0) if before is None else before @ model.move
+    for t, (n, end) in enumerate(zip(running.tolist(), ends.tolist())):
+        now = (now[:n] @ model.move if t else now) * seen[end - n : end]
+        scale[end - n : end] = now.sum(axis=1, keepdims=True)
+        now /= scale[end - n : end]
+        ahead[end - n : end] = now
+    last = ahead[-1:].copy()
+    seen /= scale
+    back = np.ones((len(lengths), seen.shape[1]), dtype=np.float32)
+    moves = np.zeros(model.move.shape)
+    for t in range(len(running) - 1, -1, -1):
+        n, end = running[t], ends[t]
+        onward = seen[end - n : end] * back[:n]
+        ahead[end - n : end] *= back[:n]
+        earlier = ahead[ends[t - 1] - running[t - 1] :][:n] if t else before
+        if earlier is not None:
+            moves += earlier.T @ onward
+        back[:n] = onward @ model.move.T
+    states = np.empty_like(ahead)
+    states[places] = ahead
+    first = ahead[: len(lengths)].sum(axis=0) if before is None else np.zeros(seen.shape[1])
+    return first, moves * model.move, states, last
+
+
+def learn(model: Model, seen: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected first states, moves and states of all tokens of texts, ``PART_TOKENS`` or a text's part at a time."""
+    start, moves, states = np.zeros(seen.shape[1]), np.zeros(model.move.shape), np.empty_like(seen)
+    ends = np.cumsum(lengths)
+    i = at = 0
+    before = None
+    while i < len(lengths):
+        until = max(i, int(np.searchsorted(ends, at + PART_TOKENS, side="right")))
+        if before is None and until > i:
+            part, end = lengths[i:until], int(ends[until - 1])
+        else:
+            end = min(at + PART_TOKENS, int(ends[i]))
+            part, until = np.array([end - at]), i + (end == ends[i])
+        first, moved, states[at:end], last = expected_counts(model, seen[at:end], part, before)
+        start += first
+        moves += moved
+        before = last if until == i else None
+        i, at = until, end
+    return start, moves, states
 
 
 def improve(model: Model, start: np.ndarray, moves: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> Model:
@@ -208,11 +246,11 @@ def train(encoded: DataFrame, model: Model, emissions: DataFrame, rounds: int =
             held = len(current.counts)
             start, moves, sums = np.zeros(states), np.zeros((states, states)), np.zeros((held + 1, states))
             for whole in batches:
-                for i in range(0, len(whole), 500):
-                    batch = whole.iloc[i : i + 500]
+                for i in range(0, len(whole), 1_000):
+                    batch = whole.iloc[i : i + 1_000]
                     numbers = np.frombuffer(b"".join(batch["numbers"]), dtype=np.int32)
                     seen = current.emissions(numbers, _joined(batch["sums"], np.float32).reshape(-1, states))
-                    first, moved, each = expected_counts(current, seen)
+                    first, moved, each = learn(current, seen, np.array([len(n) // 4 for n in batch["numbers"]]))
                     start += first
                     moves += moved
                     for k in range(states):
@@ -246,19 +284,18 @@ def train(encoded: DataFrame, model: Model, emissions: DataFrame, rounds: int =
 def forward(model: Model, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Exact log10 likelihood of texts, by the scaled forward recursion.
 
-    ``seen`` holds the emission probabilities of one text after the other, none of them empty.  All texts take a step together, the longest first, so that those still
-    running are always the first ones.
+    ``seen`` holds the emission probabilities of one text after the other, none of them empty.
     """
-    order = np.argsort(-lengths, kind="stable")
-    begins, sorted_lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    order, running, places = _in_step(lengths)
     result = np.zeros(len(lengths))
-    running = np.searchsorted(-sorted_lengths, -np.arange(1, sorted_lengths[0] + 1), side="right")
     now = np.repeat(model.start[None, :], len(lengths), axis=0)
-    for t, n in enumerate(running):
-        now = (now[:n] @ model.move if t else now) * seen[begins[:n] + t]
+    end = 0
+    for t, n in enumerate(running.tolist()):
+        now = (now[:n] @ model.move if t else now) * seen[places[end : end + n]]
         scale = now.sum(axis=1)
         now /= scale[:, None]
         result[:n] += np.log10(scale)
+        end += n
     out = np.empty(len(lengths))
     out[order] = result
     return out

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -237,6 +238,30 @@ def test_language_model_learns_the_states_of_rare_words(spark, monkeypatch):
     assert all(np.mean([r.score - r.base_score for r in rows.values()]) > 6 for rows in results)
 
 
+def test_language_model_learns_each_text_from_its_own_start(monkeypatch):
+    rng = np.random.default_rng(2)
+    start, move, lengths = rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), np.array([3, 1, 6, 2])
+    model = hidden_markov.Model(start, move, np.zeros((1, 3)), np.zeros(3), {}, 0, 0)
+    seen = rng.random((lengths.sum(), 3)).astype(np.float32)
+    first, moves, states = np.zeros(3), np.zeros((3, 3)), np.zeros((len(seen), 3))
+    for begin, n in zip(np.cumsum(lengths) - lengths, lengths):
+        paths = {p: start[p[0]] * np.prod([move[a, b] for a, b in zip(p, p[1:])]) * np.prod([seen[begin + t, k] for t, k in enumerate(p)]) for p in itertools.product(range(3), repeat=int(n))}
+        for p, share in paths.items():
+            share /= sum(paths.values())
+            first[p[0]] += share
+            for t, k in enumerate(p):
+                states[begin + t, k] += share
+                if t:
+                    moves[p[t - 1], k] += share
+    got = hidden_markov.learn(model, seen, lengths)
+    assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(got, (first, moves, states)))
+    # In parts of four tokens, the text of six is cut once, and no move is lost.
+    monkeypatch.setattr(hidden_markov, "PART_TOKENS", 4)
+    in_parts = hidden_markov.learn(model, seen, lengths)
+    assert in_parts[0].sum() == pytest.approx(4, abs=1e-4) and in_parts[2].sum() == pytest.approx(12, abs=1e-4)
+    assert in_parts[1].sum() == pytest.approx(8, abs=1e-4)
+
+
 def test_lines_are_judged_before_documents():
     good = "A first line of running text that ends well. " + words(20)
     bad = "home | about | news | help | more | login"
