@@ -5,6 +5,9 @@ A term can reveal such an entity all the same, if the corpus mentions it mostly
 beside that entity.  Of the entity's information content -log2 p(entity), a term
 gives away the pointwise mutual information of the two; what is left is
 -log2 p(entity | term).  Terms that leave too few bits are removed everywhere.
+Few mentions prove little, so p(entity | term) is lowered by the chance that the
+two stand together by coincidence: a half after one context, and a quarter of
+that with each further one.
 """
 
 from __future__ import annotations
@@ -27,8 +30,7 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = [*PATTERNS, "term"]
 #: Characters on either side of an entity in which terms count as mentioned beside it.
 CONTEXT_CHARS = 100
-#: Different contexts that must show a term beside an entity, and the bits it has to leave.
-MIN_CONTEXTS = 3
+#: Bits of doubt about an entity that a term has to leave.
 MIN_DOUBT_BITS = 1.0
 _TERM = r"\p{L}{3,}+"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -75,12 +77,12 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
 
 
-def revealing_terms(found: DataFrame, min_contexts: int = MIN_CONTEXTS, min_doubt_bits: float = MIN_DOUBT_BITS) -> DataFrame:
+def revealing_terms(found: DataFrame, min_doubt_bits: float = MIN_DOUBT_BITS) -> DataFrame:
     """Terms (``term``) that leave fewer than ``min_doubt_bits`` bits of doubt about some entity.
 
     ``found`` holds ``text`` and the spans of its entities, ``entities``.  A term
-    counts once for each text, and needs ``min_contexts`` different contexts
-    beside the entity, so that copies of one text prove nothing.
+    counts once for each text.  In a single context it leaves one bit at least,
+    so that copies of one text prove nothing.
     """
     mentions = found.where(F.size("entities") > 0).select("text", F.xxhash64("text").alias("doc"), F.explode_outer("entities").alias("e"))
     first = F.greatest(F.col("e.start") - CONTEXT_CHARS, F.lit(0))
@@ -92,17 +94,19 @@ def revealing_terms(found: DataFrame, min_contexts: int = MIN_CONTEXTS, min_doub
     beside = pairs.groupBy("entity", "term").agg(F.count_distinct("place").alias("places"), F.count_distinct("doc").alias("together"))
     # Texts that mention the term beside any entity are a lower bound of all that hold it, which rules out most words.
     around = pairs.groupBy("term").agg(F.count_distinct("doc").alias("around"))
-    beside = beside.where(F.col("places") >= min_contexts).join(around, "term")
-    beside = stored(beside.where(-F.log2(F.col("together") / F.col("around")) < min_doubt_bits), "disclosure-pairs")
+    beside = beside.select("term", ((1 - 2 * F.pow(F.lit(4.0), -F.col("places"))) * F.col("together")).alias("together"))
+    least = 2.0**-min_doubt_bits
+    # Only the entity that a term says most about decides.
+    beside = beside.groupBy("term").agg(F.max("together").alias("together")).join(around, "term")
 
     # How many texts hold each of these terms, over the whole corpus.
-    candidates = stored(beside.groupBy("term").agg(F.max("together").alias("together")), "disclosure-terms")
+    candidates = stored(beside.where(F.col("together") / F.col("around") > least).select("term", "together"), "disclosure-terms")
     everywhere = found.select(F.xxhash64("text").alias("doc"), F.explode_outer(_terms(F.col("text"))).alias("term"))
     counts = everywhere.join(candidates, "term").groupBy("term").agg(F.count_distinct("doc").alias("texts"), F.any_value("together").alias("together"))
-    return counts.where(-F.log2(F.col("together") / F.col("texts")) < min_doubt_bits).select("term")
+    return counts.where(F.col("together") / F.col("texts") > least).select("term")
 
 
-def sanitise(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_doubt_bits: float = MIN_DOUBT_BITS) -> DataFrame:
+def sanitise(docs: DataFrame, min_doubt_bits: float = MIN_DOUBT_BITS) -> DataFrame:
     """The rows of ``docs`` with a struct ``disclosure`` (replaced if present).
 
     ``docs`` needs ``doc_id`` and ``text``; a null text is empty.  Fields: an
@@ -114,7 +118,7 @@ def sanitise(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_doubt_bits:
     text = F.coalesce("text", F.lit(""))
     entities = F.concat(*personal_data(F.col("text")).values())
     found = docs.select(text.alias("text")).select("text", entities.alias("entities"))
-    revealing = stored(revealing_terms(found, min_contexts, min_doubt_bits), "disclosure-revealing")
+    revealing = stored(revealing_terms(found, min_doubt_bits), "disclosure-revealing")
 
     words = docs.select("doc_id", F.explode_outer(_terms(text)).alias("term"))
     told = stored(words.join(revealing, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "disclosure-documents")

@@ -151,6 +151,18 @@ def test_personal_data_and_revealing_terms(spark, nothing):
     assert disclosure.sanitise(nothing).count() == 0
 
 
+def test_a_name_beside_an_address_given_twice_is_hidden(spark):
+    # Made-up names and addresses.  The last address is given once, and a copy of its text adds nothing.
+    texts = ["Write to Quixolan at q@mail.example.com today", "The office of Quixolan, q@mail.example.com, is closed", "Quixolan called"]
+    texts += ["The office is closed today", "Write to the office at noon", "We write today", "It is closed at noon", "The shop is open"]
+    texts += ["Brimwald has 10.1.2.3"] * 2
+    found = disclosure.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    by_id = {r.doc_id: r.text for r in found.select("doc_id", "disclosure.text").collect()}
+    assert by_id[0] == "Write to [TERM] at [EMAIL] today" and by_id[2] == "[TERM] called"
+    assert by_id[1] == "The office of [TERM], [EMAIL], is closed"
+    assert by_id[8] == by_id[9] == "Brimwald has [IP]"
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     big = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 100
     pages = [(1, "http://a.example/", big), (2, None, big), (3, "http://b.example/\r\nX: y", "short"), (4, "u", "short"), (5, "u", None), (6, "u", big), (6, "u", big)]
