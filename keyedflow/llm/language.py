@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Bound on the labelled text that a language's automaton is built from, in characters.
-SAMPLE_CHARS = 50_000
+SAMPLE_CHARS = 150_000
 #: Bound on the documents that the sample is drawn from, for each language.
 SAMPLE_DOCUMENTS = 400
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -110,15 +110,17 @@ class CrossParser:
 def language_samples(labelled: DataFrame, max_chars: int = SAMPLE_CHARS, max_documents: int = SAMPLE_DOCUMENTS) -> dict[str, str]:
     """Up to ``max_chars`` characters of words of each value of ``lang``.
 
-    Rows without text or language are left out.  Documents are chosen by a hash
-    of their text, so the sample doesn't depend on the order of the rows, and
-    each adds at most ``max_chars / 50`` characters.
+    Rows without text or language are left out.  Documents are taken whole, in
+    the order of a hash of their text, until the bound is reached; so neither
+    the order of the rows nor how texts begin decides.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
     first = Window.partitionBy("lang").orderBy("key")
-    chosen = rows.select("lang", "key").distinct().withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= max_documents)
-    parts = rows.join(chosen, ["lang", "key"]).select("lang", "key", F.substring("text", 1, max_chars // 50).alias("text")).distinct()
-    ranked = parts.groupBy("lang").agg(F.array_sort(F.collect_set("text")).alias("texts"))
+    chosen = rows.select("lang", "key", F.length("text").alias("chars")).distinct().withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= max_documents)
+    before = F.sum("chars").over(first.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = chosen.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < max_chars).select("lang", "key")
+    parts = rows.join(chosen, ["lang", "key"]).select("lang", F.struct("key", F.substring("text", 1, max_chars).alias("text")).alias("part"))
+    ranked = parts.groupBy("lang").agg(F.sort_array(F.collect_set("part")).alias("parts")).select("lang", F.col("parts.text").alias("texts"))
     samples = {}
     for row in ranked.toLocalIterator():
         words = [w.lower() for t in row.texts for w in _WORDS.findall(t)]

@@ -301,6 +301,14 @@ def test_quality_language_and_toxicity_hold_on_unseen_documents(spark):
     assert kept.select(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.98
 
 
+def test_language_samples_do_not_depend_on_how_texts_begin(spark):
+    # Made-up texts; those of one source share a header that sorts before all others.
+    texts = [("aaa header " if i % 2 else "text ") + f"{words(60)} end" for i in range(200)]
+    sample = language.language_samples(spark.createDataFrame([("xx", t) for t in texts], "lang string, text string"), max_chars=10_000)["xx"].split()
+    assert sample.count("header") > 5 and sample.count("text") > 5
+    assert abs(sample.count("end") - sample.count("header") - sample.count("text")) <= 1
+
+
 def test_odd_texts_have_a_language_and_a_toxicity(spark, docs):
     samples = {"en": " the cat and the dog ", "fr": " le chat et le chien "}
     got = docs.select("doc_id", language.identify_language(samples, F.col("text")).alias("l")).collect()
