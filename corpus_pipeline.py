@@ -20,9 +20,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents whose language can't be told: those without text or letters.
 
     The rest get the language found as their ``lang``, since labels can be
-    missing or wrong.
+    missing or wrong.  If no label can be learned from, ``lang`` stays as it is.
     """
     samples = language.language_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.identify_language(samples, F.col("text")))
     kept = found.where(F.col("_found.lang_pred") != language.UNDETERMINED)
     return kept.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyedflow.llm import (
     components,
     decontamination,
@@ -309,6 +310,12 @@ def test_language_samples_do_not_depend_on_how_texts_begin(spark):
     assert abs(sample.count("end") - sample.count("header") - sample.count("text")) <= 1
 
 
+def test_texts_stay_if_no_language_is_labelled(spark):
+    table = spark.createDataFrame([(1, "some text", None), (2, "!? 12", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (4, None)]
+
+
 def test_odd_texts_have_a_language_and_a_toxicity(spark, docs):
     samples = {"en": " the cat and the dog ", "fr": " le chat et le chien "}
     got = docs.select("doc_id", language.identify_language(samples, F.col("text")).alias("l")).collect()
