@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import decontamination, disclosure, hidden_markov, language, line_quality, packing, repeats, simhash, toxicity, warc
+from keyedflow.llm import decontamination, disclosure, hidden_markov, language, line_quality, neighbours, packing, repeats, resampling, simhash, source_divergence, toxicity, warc
 from keyedflow.llm.tables import stored
 from keyedflow.session import new_scratch_path
 from keyedflow.sources.tables import read_table
@@ -122,3 +122,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.tokenize(read_table(spark, folder, "documents"), default_tokenizer())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark, and a weighted draw of a quarter of them."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    drawn = resampling.resample(docs, target, percent=25, min_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
