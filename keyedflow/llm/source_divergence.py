@@ -8,11 +8,12 @@ results don't depend on how rows were dealt.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,63 +22,100 @@ from keyedflow.llm.tables import stored
 #: A term: letters of ASCII and all characters beyond it.  None of them is white space in `bytes.split`.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
-#: Distinct chunks that a task adds up before it hands them on.
-HELD_CHUNKS = 400_000
+#: Chunks that a task counts at a time, repeats included.
+HELD_CHUNKS = 3_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def _count_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences of each chunk by group, how many documents hold it, and the first and last of them."""
-    groups: dict[tuple[str, str], dict[bytes, list[int]]] = {}
-    held = 0
-
-    def take() -> pd.DataFrame:
-        rows = [(*group, chunk, *found) for group, chunks in groups.items() for chunk, found in chunks.items()]
-        return pd.DataFrame(rows, columns=["lang", "source", "chunk", "n", "docs", "first", "last"])
-
-    for batch in batches:
-        for lang, source, doc, text in zip(batch["lang"], batch["source"], batch["doc"], batch["text"]):
-            chunks = groups.setdefault((lang, source), {})
-            before = len(chunks)
-            for chunk, n in Counter(text.encode().split()).items():
-                found = chunks.get(chunk)
-                if found is None:
-                    chunks[chunk] = [n, 1, doc, doc]
-                else:
-                    found[0] += n
-                    found[1] += 1
-                    found[3] = doc  # documents are numbered as they come
-            held += len(chunks) - before
-            if held >= HELD_CHUNKS:
-                yield take()
-                groups, held = {}, 0
-    yield take()
-
-
-def term_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Occurrences of terms by (lang, source), and the (lang, term) found in three documents or more.
+_COUNTS = "chunk string, lang string, docs long, first long, last long, places array<int>, counts array<long>"
+
+
+def _count_chunks(places: dict[tuple[str, str], int]):
+    """One row per chunk and language: its documents, the first and last of them, and its occurrences by source."""
+
+    def summed(words: dict[str, int], found: list[np.ndarray], groups: list[tuple[str, str]], docs: list[int]) -> pa.RecordBatch:
+        order = sorted(range(len(docs)), key=groups.__getitem__)
+        rank = np.empty(len(docs), dtype=np.int64)
+        rank[order] = np.arange(len(docs))
+        pairs = np.concatenate(found) * len(docs) + np.repeat(rank, [len(f) for f in found])
+        pairs, n = np.unique(pairs, return_counts=True)  # each chunk's documents, in the order of their groups
+        word, doc = np.divmod(pairs, len(docs))
+        langs = sorted({lang for lang, _ in groups})
+        lang = np.array([langs.index(groups[i][0]) for i in order])[doc]
+        place = np.array([places[groups[i]] for i in order])[doc]
+        number = np.array(docs)[order][doc]
+        row = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (lang[1:] != lang[:-1])]))
+        starts = np.concatenate([[True], place[1:] != place[:-1]])
+        starts[row] = True
+        part = np.flatnonzero(starts)
+        offsets = pa.array(np.append(np.searchsorted(part, row), len(part)), pa.int32())
+        spelled = pa.array(list(words)).take(pa.array(word[row]))
+        columns = [
+            spelled,
+            pa.array(langs).take(pa.array(lang[row])),
+            pa.array(np.diff(np.append(row, len(word)))),
+            pa.array(np.minimum.reduceat(number, row)),
+            pa.array(np.maximum.reduceat(number, row)),
+            pa.ListArray.from_arrays(offsets, pa.array(place[part], pa.int32())),
+            pa.ListArray.from_arrays(offsets, pa.array(np.add.reduceat(n, part))),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "docs", "first", "last", "places", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fresh():
+            numbers: dict[str, int] = defaultdict()
+            numbers.default_factory = numbers.__len__
+            return numbers, [], [], []
+
+        (words, found, groups, docs), held = fresh(), 0
+        for batch in batches:
+            for lang, source, doc, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "doc", "text"))):
+                chunks = text.encode().split()  # at ASCII white space only
+                if not chunks:
+                    continue
+                found.append(np.fromiter(map(words.__getitem__, chunks), dtype=np.int64, count=len(chunks)))
+                groups.append((lang, source))
+                docs.append(doc)
+                held += len(chunks)
+                if held >= HELD_CHUNKS:
+                    yield summed(words, found, groups, docs)
+                    (words, found, groups, docs), held = fresh(), 0
+        if held:
+            yield summed(words, found, groups, docs)
+
+    return count
+
+
+def term_counts(docs: DataFrame, places: dict[tuple[str, str], int]) -> DataFrame:
+    """Occurrences ``n`` by ``lang``, ``place`` of the source and ``term``, for terms in three documents of the language or more.
 
     A term's chunks can share documents, so their numbers of documents don't
     add up.  But a chunk of three settles the matter, and one of fewer is found
-    in just its first and last document, which are compared one by one.
+    in just its first and last document.  These are compared one by one for the
+    few terms that several rare chunks share.
     """
-    rows = docs.select(
-        *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")),
-        F.monotonically_increasing_id().alias("doc"),
-    )
-    partial = rows.mapInPandas(_count_chunks, "lang string, source string, chunk binary, n long, docs long, first long, last long")
-    sums = F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last")
-    chunks = stored(partial.groupBy("lang", "source", F.col("chunk").cast("string").alias("chunk")).agg(*sums), "chunk-counts")
+    rows = _groups(docs).withColumns({"text": F.coalesce(F.col("text").cast("string"), F.lit("")), "doc": F.monotonically_increasing_id()})
+    counted = stored(rows.mapInArrow(_count_chunks(places), _COUNTS.replace("chunk string", "chunk binary")), "chunk-counts")
+    counted = counted.withColumn("chunk", F.col("chunk").cast("string"))
+
+    # Dealt by chunk alone, so that all its languages meet and it is taken apart once.
+    by_lang = counted.select("chunk", "lang", "docs", "first", "last").repartition("chunk").groupBy("chunk", "lang")
+    by_lang = by_lang.agg(F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
+    whole = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs", "first", "last")).alias("of"))
+    terms = whole.select("chunk", "of", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+    terms = stored(terms.select("chunk", F.translate("term", _UPPER, _LOWER).alias("term"), F.inline("of")), "chunk-terms")
 
-    found = F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)))
-    terms = chunks.select("chunk").distinct().select("chunk", found.alias("term"))
-    terms = terms.groupBy("chunk", F.translate("term", _UPPER, _LOWER).alias("term")).agg(F.count("*").alias("times"))
-    each = stored(chunks.join(terms, "chunk").withColumn("n", F.col("n") * F.col("times")), "chunk-terms")
+    sizes = terms.groupBy("lang", "term").agg(F.max("docs").alias("most"), F.sum("docs").alias("all")).where("all > 2")
+    sizes = stored(sizes, "term-sizes")
+    unsure = terms.join(sizes.where("most < 3").select("lang", "term"), ["lang", "term"])
+    sure = unsure.select("lang", "term", F.explode(F.array("first", "last")).alias("doc")).distinct().groupBy("lang", "term").agg(F.count("*").alias("n"))
+    kept = sizes.where("most > 2").select("lang", "term").union(sure.where("n > 2").select("lang", "term"))
+    used = terms.join(kept, ["lang", "term"]).select("lang", "chunk", "term")  # a term twice in a chunk counts twice
+    each = counted.join(used, ["lang", "chunk"]).select("lang", "term", F.inline(F.arrays_zip("places", "counts")).alias("place", "n"))
+    return each.groupBy("lang", "place", "term").agg(F.sum("n").alias("n"))
 
-    by_chunk = each.groupBy("lang", "term", "chunk").agg(F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
-    ends = by_chunk.select("lang", "term", F.explode(F.when(F.col("docs") > 2, F.array(F.lit(-1), F.lit(-2), F.lit(-3))).otherwise(F.array("first", "last"))).alias("doc"))
-    kept = ends.distinct().groupBy("lang", "term").agg(F.count("*").alias("docs")).where("docs >= 3").select("lang", "term")
-    return each.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), kept
+
+def _groups(docs: DataFrame) -> DataFrame:
+    """``docs`` with null languages and sources as empty strings."""
+    return docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")], "text")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -126,20 +164,27 @@ def source_divergence(docs: DataFrame, top_terms: int = 200) -> DataFrame:
     The driver holds one number for each source; the result has the square of
     that many rows.
     """
-    by_source, kept = term_counts(docs)
-    counts = stored(by_source.join(kept, ["lang", "term"]), "source-terms")
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"))
-    groups = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
-    totals = groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(sizes, "lang", "left")
-    place = (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).alias("place")
-    totals = stored(totals.select("lang", "source", place, F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms")), "source-totals")
-
+    sources = stored(_groups(docs).select("lang", "source").distinct(), "sources")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    sources = sources.withColumn("place", place)
+    counts = term_counts(docs, {(r.lang, r.source): r.place for r in sources.toLocalIterator()})
+    by_term = stored(counts.groupBy("lang", "term").agg(F.collect_list(F.struct("place", "n")).alias("of")), "source-terms")
+
+    each = by_term.select("lang", "term", F.inline("of"))
+    sizes = by_term.groupBy("lang").agg(F.count("*").alias("terms"))
+    totals = sources.join(each.groupBy("lang", "place").agg(F.sum("n").alias("total")), ["lang", "place"], "left").join(sizes, "lang", "left")
+    totals = stored(totals.select("lang", "source", "place", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "terms")]), "source-totals")
     absent: dict[str, list[int]] = {}
     for row in totals.where("terms > 0").orderBy("lang", "place").toLocalIterator():
         absent.setdefault(row.lang, []).append(SCALE // (row.total + row.terms) + 1)
-    shares = counts.join(totals, ["lang", "source"]).withColumn("p", _share(F.col("n"), F.col("total"), F.col("terms")))
-    by_term = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("place", "p")).alias("of"))
-    sums = by_term.select("lang", F.col("of.place").alias("places"), F.col("of.p").alias("shares")).mapInPandas(_pair_sums(absent), "lang string, a int, b int, value long")
+
+    languages = totals.groupBy("lang").agg(F.sum("total").alias("all"), F.max("terms").alias("terms"))
+    n = F.aggregate("of", F.lit(0).cast("long"), lambda sum_, o: sum_ + o.n)
+    known = by_term.join(languages, "lang").select("lang", "term", _share(n, F.col("all"), F.col("terms")).alias("q"), F.inline("of"))
+    shares = known.join(totals, ["lang", "place"]).withColumn("p", _share(F.col("n"), F.col("total"), F.col("terms")))
+
+    alike = shares.groupBy("lang", "term").agg(F.collect_list("place").alias("places"), F.collect_list("p").alias("shares"))
+    sums = alike.select("lang", "places", "shares").mapInPandas(_pair_sums(absent), "lang string, a int, b int, value long")
     sums = sums.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     one = totals.select("lang", "source", F.col("place").alias("a"))
     other = totals.select("lang", F.col("source").alias("item"), F.col("place").alias("b"))
@@ -147,10 +192,6 @@ def source_divergence(docs: DataFrame, top_terms: int = 200) -> DataFrame:
     first = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")).withColumn("rank", F.row_number().over(first))
 
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    languages = totals.groupBy("lang").agg(F.sum("total").alias("total"), F.first("terms").alias("terms"))
-    whole = whole.join(languages, "lang").select("lang", "term", _share(F.col("n"), F.col("total"), F.col("terms")).alias("q"))
     gap = F.col("p") - F.col("q")
-    above = shares.join(whole, ["lang", "term"]).where(gap > 0)
-    terms = above.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.call_function("div", gap * gap, F.col("q")).alias("value"))
-    return pairs.union(terms.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= top_terms))
+    above = shares.where(gap > 0).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.call_function("div", gap * gap, F.col("q")).alias("value"))
+    return pairs.union(above.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= top_terms))
