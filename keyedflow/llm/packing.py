@@ -142,27 +142,28 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     """Add ``sequence_id`` (long) and ``offset`` (long) to every row of ``pieces``.
 
     ``length`` must lie in 1 to ``capacity``.  Rows of a sequence follow each
-    other from offset 0 without gaps.  Rows are spread evenly over tasks by a
-    hash, and each task packs its own, the longest first, keeping only open
-    sequences in memory.  Rows of the full length need no packing.
+    other from offset 0 without gaps.  Rows are spread evenly over groups by a
+    hash, and each group is packed on its own, the longest first, keeping only
+    open sequences in memory.  Packing sees nothing but lengths; the places
+    are joined back to the rows, which can hold token ids.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = stored(pieces.select(*columns), "packing-pieces")  # else they would be made once more to be counted
+    numbered = pieces.select(F.struct(*columns).alias("item"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(numbered, "packing-pieces")
     groups = max(1, -(-rows.count() // group_pieces))
-    order = F.xxhash64("doc_id", "piece")
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = SumOfSquares(capacity)
-        group = 0
+        packer, current = None, None
         for batch in batches:
-            if len(batch):
-                group = int(batch["packing_group"].iloc[0])
-            placed = [packer.place(size) for size in batch["length"]]
-            batch["sequence_id"] = [(group << 40) + number for number, _ in placed]
-            batch["offset"] = [at for _, at in placed]
-            yield batch[[*columns, "sequence_id", "offset"]]
-
-    grouped = rows.withColumn("packing_group", F.pmod(order, F.lit(groups)))
-    dealt = grouped.repartition(groups, "packing_group").sortWithinPartitions("packing_group", F.desc("length"), order)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return dealt.mapInPandas(fill, f"{schema}, sequence_id long, offset long")
+            places = []
+            for group, size in zip(batch["packing_group"].tolist(), batch["length"].tolist()):
+                if group != current:  # a task can get several groups, one after another
+                    packer, current = SumOfSquares(capacity), group
+                number, at = packer.place(size)
+                places.append(((group << 40) + number, at))
+            yield pd.DataFrame({"row": batch["row"], **dict(zip(("sequence_id", "offset"), np.array(places, dtype=np.int64).reshape(-1, 2).T))})
+
+    lengths = rows.select("row", F.col("item.length").alias("length"), F.pmod(F.xxhash64("item.doc_id", "item.piece"), F.lit(groups)).alias("packing_group"))
+    dealt = lengths.repartition(groups, "packing_group").sortWithinPartitions("packing_group", F.desc("length"), "row")
+    placed = dealt.mapInPandas(fill, "row long, sequence_id long, offset long")
+    return rows.join(placed, "row").select("item.*", "sequence_id", "offset")

@@ -1,4 +1,4 @@
-"""Resampling, source divergence and neighbour search against brute-force versions on small made-up rows."""
+"""Resampling, source divergence, neighbour search and packing in groups against brute-force versions on small made-up rows."""
 
 import hashlib
 import math
@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from keyedflow.llm import neighbours, resampling, source_divergence
+from keyedflow.llm import neighbours, packing, resampling, source_divergence
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 VOCABULARY = ["alpha", "Beta", "gamma", "délta", "r2d2", "ZETA", "ÉTA", "日本", "x-ray", "it's", "a", "🙂", "mu,nu", "12"]
@@ -141,3 +141,25 @@ def test_neighbours_equal_a_full_search_and_are_mostly_found_with_a_factor(spark
     assert len({(r.query_id, r.vec_id) for r in quick} & {(q, v) for q, _, v, _ in want}) >= 0.9 * len(want)
     assert neighbours.nearest_neighbours(vectors.limit(0), queries).count() == 0
     assert neighbours.nearest_neighbours(vectors, queries.limit(0)).count() == 0
+
+
+def test_packing_in_many_groups_leaves_no_gaps(spark):
+    """Many groups share a task, and their borders lie within its batches."""
+    rng = random.Random(2)
+    rows = [(i // 3, i % 3, rng.choice([1, 5, 90, 100, rng.randint(1, 100)]), "clash") for i in range(4_000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, packing_group string")
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    try:
+        packed = packing.pack(pieces, capacity=100, group_pieces=150).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert Counter(tuple(r)[:4] for r in packed) == Counter(rows)
+    sequences = defaultdict(list)
+    for r in packed:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for places in sequences.values():
+        places.sort()
+        assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+        assert sum(n for _, n in places) <= 100
+    assert len(sequences) < 1.15 * sum(r[2] for r in rows) / 100
