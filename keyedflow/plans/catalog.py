@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, monitoring, quality, streams, transforms, udfs, windows
+from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, monitoring, processes, quality, streams, transforms, udfs, windows
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "char_count_batch": aggregates.char_count_batch,
@@ -67,9 +67,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "keyed_reduce_state": alerts.keyed_reduce_state,
     "no_followup_alerts": alerts.no_followup_alerts,
     "tumbling_stats_10s": windows.tumbling_stats_10s,
-    "streaming_tumbling_stats": streams.streaming_tumbling_stats,
+    "streaming_tumbling_stats": processes.streaming_tumbling_stats,
     "over_last_three_rows": windows.over_last_three_rows,
-    "streaming_over_last_three": streams.streaming_over_last_three,
+    "streaming_over_last_three": processes.streaming_over_last_three,
     "sliding_window_min": windows.sliding_window_min,
     "tumbling_offset_clock": windows.tumbling_offset_clock,
     "daily_local_midnight_stats": windows.daily_local_midnight_stats,
@@ -86,4 +86,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reading_history_backfill": monitoring.reading_history_backfill,
     "topic_monitoring_run": monitoring.topic_monitoring_run,
     "jump_alerts_stream_restart": streams.jump_alerts_stream_restart,
+    "keyed_process_digest": processes.keyed_process_digest,
+    "streaming_rising_alerts_per_rise": processes.streaming_rising_alerts_per_rise,
+    "hourly_summary_corrections": processes.hourly_summary_corrections,
+    "record_temperature_alerts": processes.record_temperature_alerts,
+    "deliver_readings_once": processes.deliver_readings_once,
+    "simultaneous_overheating": monitoring.simultaneous_overheating,
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.scalars import utc_day
 from keyedflow.operators.rolling import usable
-from keyedflow.operators.scan import Scan, adaptive_blocks, keyed_scan
+from keyedflow.operators.scan import Scan, adaptive_blocks, keyed_scan, seq_blocks
 from keyedflow.plans.ingest import PARSED_LINES_REFERENCE_SQL, PARSED_MESSAGES_REFERENCE_SQL, UNION_READINGS_REFERENCE_SQL
 from keyedflow.plans.ingest import union_file_and_topic_readings
 from keyedflow.session import new_scratch_path
@@ -70,6 +70,20 @@ def overheating_episodes(spark: SparkSession, folder: str, limit: float = 30.0)
     )
 
 
+def simultaneous_overheating(spark: SparkSession, folder: str, limit: float = 30.0) -> DataFrame:
+    """From which second how many sensors were above ``limit`` at the same time.
+
+    Starts and recoveries are added up per second first, so that the running
+    sum sees each second once; it is scanned in blocks of about twelve days.
+    """
+    hot = overheating_episodes(spark, folder, limit)
+    change = lambda at, by: F.struct(F.col(at).alias("at_s"), F.lit(by).alias("by"))
+    changes = hot.select(F.inline(F.array(change("start_s", 1), change("recovered_s", -1)))).where("at_s is not null")
+    net = changes.groupBy("at_s").agg(F.sum("by").alias("by")).where("by <> 0")
+    counted = keyed_scan(net, [], ["at_s"], [Scan("hot_sensors", "sum", F.col("by"))], seq_blocks("at_s"))
+    return counted.select("at_s", "hot_sensors")
+
+
 def faulty_spike_readings(spark: SparkSession, folder: str, tolerance: float = 10.0) -> DataFrame:
     """Readings more than ``tolerance`` away from their sensor's median of that UTC hour.
 
@@ -189,6 +203,11 @@ OVERHEATING_REFERENCE_SQL = (
     "max(temperature) AS peak, max_by({'v': next_s}, (event_s, seq)).v AS recovered_s FROM m WHERE hot GROUP BY sensor_id, run"
 )
 
+SIMULTANEOUS_OVERHEATING_REFERENCE_SQL = (
+    f"WITH e AS ({OVERHEATING_REFERENCE_SQL}), c AS (SELECT start_s AS at_s, 1 AS by FROM e UNION ALL SELECT recovered_s, -1 FROM e WHERE recovered_s IS NOT NULL) "
+    "SELECT at_s, (sum(sum(by)) OVER (ORDER BY at_s))::BIGINT AS hot_sensors FROM c GROUP BY at_s QUALIFY sum(by) <> 0"
+)
+
 SPIKES_REFERENCE_SQL = (
     f"SELECT seq, sensor_id, event_s, temperature, m AS median FROM (SELECT *, median(temperature) OVER (PARTITION BY sensor_id, event_s // 3600) AS m "
     f"FROM readings WHERE {_FINITE_SQL}) WHERE abs(temperature - m) > 10"

@@ -5,7 +5,7 @@ Jobs whose result SQL cannot state (the user-defined keyed process) have no
 entry.
 """
 
-from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, monitoring, quality, streams, transforms, udfs, windows
+from keyedflow.plans import aggregates, alerts, delivery, ingest, lateness, monitoring, processes, quality, streams, transforms, udfs, windows
 
 ORACLE_SQL = {
     "char_count_batch": aggregates.CHARACTER_COUNTS_REFERENCE_SQL,
@@ -69,9 +69,13 @@ ORACLE_SQL = {
     "keyed_reduce_state": alerts.PRIOR_REDUCE_REFERENCE_SQL,
     "no_followup_alerts": alerts.NO_FOLLOWUP_REFERENCE_SQL,
     "tumbling_stats_10s": windows.TUMBLING_10S_REFERENCE_SQL,
-    "streaming_tumbling_stats": streams.STREAM_TUMBLING_REFERENCE_SQL,
+    "hourly_summary_corrections": processes.HOURLY_CORRECTIONS_REFERENCE_SQL,
+    "record_temperature_alerts": processes.TEMPERATURE_RECORDS_REFERENCE_SQL,
+    "deliver_readings_once": processes.DELIVERED_ONCE_REFERENCE_SQL,
+    "simultaneous_overheating": monitoring.SIMULTANEOUS_OVERHEATING_REFERENCE_SQL,
+    "streaming_tumbling_stats": processes.STREAM_TUMBLING_REFERENCE_SQL,
     "over_last_three_rows": windows.LAST_THREE_ROWS_REFERENCE_SQL,
-    "streaming_over_last_three": streams.STREAM_LAST_THREE_REFERENCE_SQL,
+    "streaming_over_last_three": processes.STREAM_LAST_THREE_REFERENCE_SQL,
     "sliding_window_min": windows.SLIDING_15S_BY_5S_REFERENCE_SQL,
     "tumbling_offset_clock": windows.TUMBLING_OFFSET_CLOCK_REFERENCE_SQL,
     "daily_local_midnight_stats": windows.LOCAL_MIDNIGHT_DAYS_REFERENCE_SQL,

@@ -42,6 +42,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+#: Jobs that play the recorded micro-batches one by one, which takes a second or more for each.
+RECORDED_STREAM_JOBS = {
+    "keyed_process_digest",
+    "streaming_rising_alerts_per_rise",
+    "hourly_summary_corrections",
+    "record_temperature_alerts",
+    "deliver_readings_once",
+}
+
 READINGS_DDL = "seq long, sensor_id string, event_s long, temperature double, arrival_ts timestamp"
 
 
