@@ -36,6 +36,9 @@ from pyspark.sql import functions as F
 DEFAULT_SEQ_BLOCK = 1 << 20
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
+#: Quantiles taken of a key's values to cut it into blocks.
+_QUANTILES = 255
+
 _AGG = {"min": F.min, "max": F.max, "sum": F.sum}
 _BLK = "_kf_blk"
 
@@ -73,23 +76,22 @@ def adaptive_blocks(
     """Add per-key blocks of roughly ``rows_per_block`` rows along ``order_col``.
 
     For orders that are not a global counter (for example event time), a fixed
-    width cannot bound the rows of a hot key.  Here each key's value range is
-    cut into ``ceil(rows / rows_per_block)`` equal slices, using a per-key
-    summary (one row per key, which adaptive execution broadcasts when small).
+    width cannot bound the rows of a hot key, nor can equal slices of its range,
+    since one far-off value would leave nearly all rows in one of them.  So keys
+    of more than one block are cut at quantiles of their own values, which are
+    part of a per-key summary (one row per key, which adaptive execution
+    broadcasts when small).  Rows of equal value stay together, and no key has more
+    than ``_QUANTILES + 1`` blocks.
     """
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_kf_n"),
-        F.min(order_col).alias("_kf_lo"),
-        F.max(order_col).alias("_kf_hi"),
-    )
-    nblk = F.ceil(F.col("_kf_n") / F.lit(rows_per_block))
-    span = (F.col("_kf_hi") - F.col("_kf_lo") + F.lit(1)).cast("double")
-    blk = F.floor((F.col(order_col) - F.col("_kf_lo")).cast("double") * nblk / span)
-    return (
-        df.join(stats, on=list(keys), how="inner")
-        .withColumn(_BLK, blk.cast("long"))
-        .drop("_kf_n", "_kf_lo", "_kf_hi")
-    )
+    quantiles = F.percentile_approx(order_col, [(i + 1) / (_QUANTILES + 1) for i in range(_QUANTILES)], F.lit(20 * _QUANTILES))
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kf_n"), quantiles.alias("_kf_q"))
+    nblk = F.least(F.ceil(F.col("_kf_n") / F.lit(rows_per_block)), F.lit(_QUANTILES + 1)).cast("int")
+    # Every cut that is needed, evenly taken from the quantiles; none for a key of one block.
+    places = F.filter(F.sequence(F.lit(0), nblk - 1), lambda i: i > 0)
+    cuts = F.transform(places, lambda i: F.get("_kf_q", F.floor(i * (_QUANTILES + 1) / nblk).cast("int") - 1))
+    stats = stats.select(*keys, F.array_distinct(cuts).alias("_kf_cuts"))
+    below = F.size(F.filter("_kf_cuts", lambda c: c < F.col(order_col)))
+    return df.join(stats, on=list(keys), how="inner").withColumn(_BLK, below.cast("long")).drop("_kf_cuts")
 
 
 def _combine(kind: str, before: Column, within: Column) -> Column:

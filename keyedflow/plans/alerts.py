@@ -49,9 +49,7 @@ def daily_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     kept = _kept(spark, folder).select("seq", "sensor_id", "event_s", "temperature", "arrival_ts")
     # One previous-value scan feeds both alert kinds.
     with_prev = rolling.previous_value(kept)
-    jumps = with_prev.where(
-        F.col("previous").isNotNull() & (F.abs(F.col("temperature") - F.col("previous")) > F.lit(10.0))
-    )
+    jumps = with_prev.where(alerts.jumped("temperature", "previous", 10.0))
     rises = alerts.rising_alerts_sustained(with_prev, 10, previous="previous")
     both = jumps.select(
         "sensor_id", utc_day(F.col("event_s")).alias("day"), F.lit(1).alias("j"), F.lit(0).alias("r")

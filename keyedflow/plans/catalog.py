@@ -92,4 +92,5 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "record_temperature_alerts": processes.record_temperature_alerts,
     "deliver_readings_once": processes.deliver_readings_once,
     "simultaneous_overheating": monitoring.simultaneous_overheating,
+    "recover_rejected_readings": ingest.recover_rejected_readings,
 }

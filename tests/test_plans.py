@@ -10,7 +10,8 @@ PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas
 PYTHON_JOBS = {"rising_alerts_per_rise", "map_with_resource", "custom_keyed_process"}
 STREAM_JOBS = {"char_count_stream", "resumable_topic_ingest", "bucketed_hourly_text", "upsert_sensor_counts_db",
                "upsert_count_documents", "write_readings_tsv", "append_semicolon_csv", "custom_keyed_process",
-               *RECORDED_STREAM_JOBS, "streaming_tumbling_stats", "streaming_over_last_three", "landed_file_audit", "reading_history_backfill", "topic_monitoring_run", "jump_alerts_stream_restart"}
+               *RECORDED_STREAM_JOBS, "streaming_tumbling_stats", "streaming_over_last_three", "recover_rejected_readings",
+               "landed_file_audit", "reading_history_backfill", "topic_monitoring_run", "jump_alerts_stream_restart"}
 
 
 def plan(df):
