@@ -64,10 +64,12 @@ class SuffixAutomaton:
         for c in text:
             onward = steps[at].get(c)
             if onward is None:
-                count += 1
-                onward = steps[0].get(c, 0)
+                count += at > 0  # the phrase so far ends; at 0 there is none
+                onward = steps[0].get(c)
+                if onward is None:
+                    count, onward = count + 1, 0
             at = onward
-        return count + 1
+        return count + (at > 0)
 
 
 class PhraseCounts(dict):
@@ -98,7 +100,8 @@ class CrossParser:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         words = _WORDS.findall((text or "").lower())
-        if not words or not self.languages:
+        # Fractions and raised digits count as word characters, but are no letters.
+        if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
         packed = sum(map(self.counts.__getitem__, words))
         phrases = np.array([packed >> (_BITS * i) & ((1 << _BITS) - 1) for i in range(len(self.languages))])

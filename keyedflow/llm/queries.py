@@ -80,14 +80,17 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read them back and describe each capture."""
     path = new_scratch_path(spark, "warc")
     warc.write_archives(read_table(spark, folder, "pages"), path)
-    captures = warc.assemble_captures(warc.read_records(spark, path))
-    page = lambda record: F.split(record, ":")[3].cast("long")
+    records = stored(warc.read_records(spark, path), "warc-records")  # parsed once for all three kinds
+    captures = warc.assemble_captures(records)
+    page = lambda record: F.split(record, ":")[3].try_cast("long")
     return captures.select(
         page(F.col("response.record_id")).alias("page_id"),
         F.col("response.payload_length").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
         F.col("response.record_type").alias("record_type"),
         page(F.col("response.refers_to")).alias("refers_to"),
+        F.col("request.record_id").alias("request_id"),
+        F.col("metadata.content").cast("string").alias("metadata"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Resampling, source divergence, neighbour search and packing in groups against brute-force versions on small made-up rows."""
+"""Resampling, source divergence, neighbour search, packing in groups, phrases and captures against brute-force versions on small made-up rows."""
 
 import hashlib
 import math
@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from keyedflow.llm import neighbours, packing, resampling, source_divergence
+from keyedflow.llm import language, neighbours, packing, queries, resampling, source_divergence, warc
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 VOCABULARY = ["alpha", "Beta", "gamma", "délta", "r2d2", "ZETA", "ÉTA", "日本", "x-ray", "it's", "a", "🙂", "mu,nu", "12"]
@@ -163,3 +163,34 @@ def test_packing_in_many_groups_leaves_no_gaps(spark):
         assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
         assert sum(n for _, n in places) <= 100
     assert len(sequences) < 1.15 * sum(r[2] for r in rows) / 100
+
+
+def test_phrases_equal_a_plain_greedy_parse():
+    rng = random.Random(6)
+    for _ in range(300):
+        sample = "".join(rng.choice("ab é") for _ in range(rng.randint(0, 30)))
+        text = "".join(rng.choice("ab éxy") for _ in range(rng.randint(0, 15)))
+        count, at = 0, 0
+        while at < len(text):
+            length = max((n for n in range(1, len(text) - at + 1) if text[at : at + n] in sample), default=1)
+            count, at = count + 1, at + length
+        assert language.SuffixAutomaton(sample).phrases(text) == count, (sample, text)
+
+
+def test_texts_without_letters_have_no_language():
+    parser = language.CrossParser({"en": " the cat ", "fr": " le chat "})
+    assert [parser.identify(t)[0] for t in (None, "", "½ ²", "12 _", "½ the cat")] == ["und"] * 4 + ["en"]
+
+
+def test_captures_lack_what_the_archives_lack(spark, tmp_path):
+    pages = [(i, f"http://made.up/{i}", "text " * n) for i, n in enumerate([0, 3, 400, 400])] + [(None, None, "no id")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    rows = queries.archive_round_trip(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id if r.page_id is not None else -1, r.record_type, r.refers_to) for r in rows) == [
+        (-1, "response", None), (0, "response", None), (1, "response", None), (2, "revisit", 3), (3, "response", None)
+    ]
+    assert all(r.request_id.startswith("<urn:capture:request:") and r.metadata == "charset: utf-8\r\n" for r in rows)
+    warc.write_archives(spark.read.parquet(str(tmp_path / "pages.parquet")), str(tmp_path / "archives"))
+    records = warc.read_records(spark, str(tmp_path / "archives"))
+    without = warc.assemble_captures(records.where("not (record_type = 'request' and target_uri like '%/1')")).collect()
+    assert [r.response.target_uri for r in without if r.request is None] == ["http://made.up/1"]
