@@ -204,8 +204,8 @@ OVERHEATING_REFERENCE_SQL = (
 )
 
 SIMULTANEOUS_OVERHEATING_REFERENCE_SQL = (
-    f"WITH e AS ({OVERHEATING_REFERENCE_SQL}), c AS (SELECT start_s AS at_s, 1 AS by FROM e UNION ALL SELECT recovered_s, -1 FROM e WHERE recovered_s IS NOT NULL) "
-    "SELECT at_s, (sum(sum(by)) OVER (ORDER BY at_s))::BIGINT AS hot_sensors FROM c GROUP BY at_s QUALIFY sum(by) <> 0"
+    f"WITH e AS ({OVERHEATING_REFERENCE_SQL}), c AS (SELECT start_s AS at_s, 1 AS change FROM e UNION ALL SELECT recovered_s, -1 FROM e WHERE recovered_s IS NOT NULL) "
+    "SELECT at_s, (sum(sum(change)) OVER (ORDER BY at_s))::BIGINT AS hot_sensors FROM c GROUP BY at_s QUALIFY sum(change) <> 0"
 )
 
 SPIKES_REFERENCE_SQL = (
