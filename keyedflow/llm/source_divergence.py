@@ -25,7 +25,7 @@ SCALE = 1_000_000_000
 #: Chunks that a task counts at a time, repeats included.
 HELD_CHUNKS = 3_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_COUNTS = "chunk string, lang string, docs long, first long, last long, places array<int>, counts array<long>"
+_COUNTS = "chunk binary, lang string, docs long, first long, last long, places array<int>, counts array<long>"
 
 
 def _count_chunks(places: dict[tuple[str, str], int]):
@@ -87,30 +87,38 @@ def _count_chunks(places: dict[tuple[str, str], int]):
 def term_counts(docs: DataFrame, places: dict[tuple[str, str], int]) -> DataFrame:
     """Occurrences ``n`` by ``lang``, ``place`` of the source and ``term``, for terms in three documents of the language or more.
 
+    A chunk's counts meet its terms where the chunk is taken apart, so chunks
+    are shuffled once.  Most terms are found in one document only: a table of
+    hashes tells which ones can be in three at all, and only these go on.
+
     A term's chunks can share documents, so their numbers of documents don't
-    add up.  But a chunk of three settles the matter, and one of fewer is found
-    in just its first and last document.  These are compared one by one for the
-    few terms that several rare chunks share.
+    add up.  But a row of three settles the matter, and one of fewer has just
+    its first and last document.  These are compared one by one for the few
+    terms that several rare chunks share.
     """
     rows = _groups(docs).withColumns({"text": F.coalesce(F.col("text").cast("string"), F.lit("")), "doc": F.monotonically_increasing_id()})
-    counted = stored(rows.mapInArrow(_count_chunks(places), _COUNTS.replace("chunk string", "chunk binary")), "chunk-counts")
-    counted = counted.withColumn("chunk", F.col("chunk").cast("string"))
+    counted = rows.mapInArrow(_count_chunks(places), _COUNTS)
 
     # Dealt by chunk alone, so that all its languages meet and it is taken apart once.
-    by_lang = counted.select("chunk", "lang", "docs", "first", "last").repartition("chunk").groupBy("chunk", "lang")
-    by_lang = by_lang.agg(F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
-    whole = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs", "first", "last")).alias("of"))
-    terms = whole.select("chunk", "of", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-    terms = stored(terms.select("chunk", F.translate("term", _UPPER, _LOWER).alias("term"), F.inline("of")), "chunk-terms")
-
-    sizes = terms.groupBy("lang", "term").agg(F.max("docs").alias("most"), F.sum("docs").alias("all")).where("all > 2")
-    sizes = stored(sizes, "term-sizes")
-    unsure = terms.join(sizes.where("most < 3").select("lang", "term"), ["lang", "term"])
-    sure = unsure.select("lang", "term", F.explode(F.array("first", "last")).alias("doc")).distinct().groupBy("lang", "term").agg(F.count("*").alias("n"))
-    kept = sizes.where("most > 2").select("lang", "term").union(sure.where("n > 2").select("lang", "term"))
-    used = terms.join(kept, ["lang", "term"]).select("lang", "chunk", "term")  # a term twice in a chunk counts twice
-    each = counted.join(used, ["lang", "chunk"]).select("lang", "term", F.inline(F.arrays_zip("places", "counts")).alias("place", "n"))
-    return each.groupBy("lang", "place", "term").agg(F.sum("n").alias("n"))
+    each = counted.repartition("chunk").select("*", F.posexplode(F.arrays_zip("places", "counts")).alias("at", "of"))
+    own = [F.when(F.col("at") == 0, F.col(c)).alias(c) for c in ("docs", "first", "last")]  # every document stands in one row
+    each = each.select("chunk", "lang", F.col("of.places").alias("place"), F.col("of.counts").alias("n"), *own).groupBy("chunk", "lang", "place")
+    each = each.agg(F.sum("n").alias("n"), F.coalesce(F.sum("docs"), F.lit(0)).alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
+    whole = each.groupBy("chunk").agg(F.collect_list(F.struct("lang", "place", "n", "docs", "first", "last")).alias("of"))
+    terms = whole.select("of", F.explode(F.regexp_extract_all(F.col("chunk").cast("string"), F.lit(TERM), F.lit(0))).alias("term"))
+    terms = stored(terms.select(F.translate("term", _UPPER, _LOWER).alias("term"), F.inline("of")), "chunk-terms")  # a term twice in a chunk counts twice
+
+    key = F.xxhash64("lang", "term").alias("key")
+    often = stored(terms.groupBy(key).agg(F.sum("docs").alias("docs")).where("docs > 2").select("key"), "frequent-terms")
+    terms = terms.withColumn("key", key).join(often, "key", "left_semi")
+    sums = terms.groupBy("lang", "term", "place").agg(F.sum("n").alias("n"), F.max("docs").alias("most"), F.sum("docs").alias("docs"))
+    sums = stored(sums, "term-sums")
+    sizes = sums.groupBy("lang", "term").agg(F.max("most").alias("most"), F.sum("docs").alias("docs")).where("docs > 2")
+    unsure = terms.join(stored(sizes.where("most < 3").select("lang", "term"), "unsure-terms"), ["lang", "term"])
+    found = unsure.where("docs > 0").select("lang", "term", F.explode(F.array("first", "last")).alias("doc")).distinct()
+    sure = found.groupBy("lang", "term").agg(F.count("*").alias("n")).where("n > 2")
+    kept = sizes.where("most > 2").select("lang", "term").union(sure.select("lang", "term"))
+    return sums.join(kept, ["lang", "term"]).select("lang", "place", "term", "n")
 
 
 def _groups(docs: DataFrame) -> DataFrame:
