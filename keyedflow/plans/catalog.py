@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "split_id_words": udfs.split_id_words,
     "custom_keyed_process": streams.custom_keyed_process,
     "hourly_sensor_summary": aggregates.hourly_sensor_summary,
+    "sensor_drift_trend": aggregates.sensor_drift_trend,
     "sensor_status_snapshot": aggregates.sensor_status_snapshot,
     "daily_alert_counts": alerts.daily_alert_counts,
     "parse_reading_lines": ingest.parse_reading_lines,

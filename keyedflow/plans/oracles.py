@@ -21,6 +21,7 @@ ORACLE_SQL = {
     "top2_changelog": aggregates.TOP2_CHANGELOG_REFERENCE_SQL,
     "id_hash_and_suffix": udfs.SCALED_HASH_REFERENCE_SQL,
     "split_id_words": udfs.SPLIT_WORDS_REFERENCE_SQL,
+    "sensor_drift_trend": aggregates.DRIFT_REFERENCE_SQL,
     "hourly_sensor_summary": aggregates.HOURLY_SUMMARY_REFERENCE_SQL,
     "sensor_status_snapshot": aggregates.STATUS_SNAPSHOT_REFERENCE_SQL,
     "daily_alert_counts": alerts.DAILY_ALERT_COUNTS_REFERENCE_SQL,
