@@ -162,3 +162,18 @@ def _slope_per_day(state: tuple | None) -> tuple[int, float | None]:
 
 #: Least-squares slope per day of values over whole seconds: ``cnt`` points, and ``drift``, null if all share one time.
 DRIFT = Aggregate(lambda: None, _add_points, _merge_points, _slope_per_day, "cnt long, drift double")
+
+
+def _add_valid(state: tuple, values: np.ndarray) -> tuple:
+    valid = values[~pd.isna(values)].astype(float)
+    return state[0] + float(valid.sum()), state[1] + len(valid)
+
+
+#: Average of the values that are neither null nor NaN; null if there are none.
+AVERAGE = Aggregate(
+    lambda: (0.0, 0),
+    _add_valid,
+    lambda one, other: (one[0] + other[0], one[1] + other[1]),
+    lambda state: (state[0] / state[1] if state[1] else None,),
+    "average double",
+)

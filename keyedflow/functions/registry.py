@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from keyedflow.functions.mergeable import AVERAGE, register_aggregate
 from keyedflow.functions.scalars import ID_SUFFIX
 
 _UNITS = (
@@ -59,7 +60,10 @@ def average_udaf():
 
 
 def register_functions(spark: SparkSession, factor: int = 666) -> None:
-    """Register ``id_hash``, ``id_suffixed``, ``split_words`` and ``avg_temp``.
+    """Register ``id_hash``, ``id_suffixed``, ``split_words``, ``avg_temp`` and ``merged_avg``.
+
+    ``avg_temp`` holds a group in one worker; ``merged_avg`` and
+    ``merged_avg_parts`` add up each task's rows first, for keys of any size.
 
     ``id_hash(s, factor)`` takes the factor as an argument; ``factor`` here is
     the default used by the single-argument ``id_hash_default(s)``.
@@ -72,3 +76,4 @@ def register_functions(spark: SparkSession, factor: int = 666) -> None:
     spark.sql(SUFFIX_SQL.format(name="id_suffixed", suffix=ID_SUFFIX))
     spark.sql(SPLIT_WORDS_SQL.format(name="split_words"))
     spark.udf.register("avg_temp", average_udaf())
+    register_aggregate(spark, "merged_avg", AVERAGE)

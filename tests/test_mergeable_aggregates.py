@@ -5,6 +5,7 @@ import pytest
 
 from keyedflow.functions import mergeable
 from keyedflow.functions.mergeable import DRIFT, Aggregate, aggregate_by, register_aggregate
+from keyedflow.functions.registry import register_functions
 
 DAY = 86_400
 ROWS = [("a", 0, 20.0), ("a", DAY, 21.5), ("b", 5, 1.0), ("b", 5, 2.0), (None, 1, 1.0), ("", 0, 3.0), ("", DAY, 3.0), ("", 2 * DAY, 0.0)]
@@ -39,6 +40,14 @@ def test_sql_merges_partial_states(spark):
     assert sorted(map(tuple, got)) == DRIFTS
 
 
+def test_sql_average_skips_missing_values(spark):
+    register_functions(spark)
+    rows = [("a", 1.0), ("a", None), ("a", float("nan")), ("a", 4.0), ("b", None), (None, 1.0)]
+    spark.createDataFrame(rows, "k string, v double").repartition(4).createOrReplaceTempView("averaged")
+    got = spark.sql("SELECT * FROM merged_avg(TABLE(SELECT * FROM merged_avg_parts(TABLE(averaged))) PARTITION BY key)").collect()
+    assert sorted(map(tuple, got)) == [("a", 2.5), ("b", None)]
+
+
 def test_any_split_gives_the_slope_of_one_pass():
     rng = np.random.default_rng(3)
     seconds, values = rng.integers(1_500_000_000, 1_500_900_000, 500), rng.normal(20, 5, 500)
