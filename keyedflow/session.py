@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC session time and adaptive execution,
 # which coalesces small shuffle partitions and splits skewed ones at runtime.
@@ -47,6 +47,17 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/keyedflow/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back, to cut lineage between steps.
+
+    Later steps then start from files that outlive any executor, and Spark
+    knows their true size when it decides whether a join side may be broadcast.
+    """
+    path = new_scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -7,7 +7,7 @@ from conftest import RECORDED_STREAM_JOBS, data_dir
 from keyedflow.plans.catalog import JOBS
 
 PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
-PYTHON_JOBS = {"rising_alerts_per_rise", "map_with_resource", "custom_keyed_process"}
+PYTHON_JOBS = {"map_with_resource", "custom_keyed_process"}
 STREAM_JOBS = {"char_count_stream", "resumable_topic_ingest", "bucketed_hourly_text", "upsert_sensor_counts_db",
                "upsert_count_documents", "write_readings_tsv", "append_semicolon_csv", "custom_keyed_process",
                *RECORDED_STREAM_JOBS, "streaming_tumbling_stats", "streaming_over_last_three", "recover_rejected_readings",

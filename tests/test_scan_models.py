@@ -113,6 +113,18 @@ def test_rising_alerts(case):
     assert got == per_rise_model(rows, 10)
 
 
+@pytest.mark.parametrize("pattern", ["++-", "+-", "+++-", "++--+", "random"])
+def test_timers_of_a_key_that_never_rests_save_each_other(make_readings, pattern):
+    # One key with a reading every second: whether a timer fires depends on a chain of earlier ones.
+    rnd, rows, value = random.Random(7), [], 0.0
+    for i in range(400):
+        up = rnd.random() < 0.5 if pattern == "random" else pattern[i % len(pattern)] == "+"
+        value += 1 if up else -1
+        rows.append((i, "busy", 1000 + i, value, 1000 + i - (i % 7 == 3 and pattern == "random")))
+    found = alerts.rising_alerts_per_rise(make_readings(rows), 10, block_size=50).collect()
+    assert sorted((r["sensor_id"], int(r["alert_ts"].timestamp())) for r in found) == per_rise_model(rows, 10)
+
+
 def event_order(r):
     return (r[2], r[0])
 
