@@ -10,6 +10,7 @@ from keyedflow.operators.rolling import usable
 from keyedflow.operators.scan import Scan, adaptive_blocks, keyed_scan, seq_blocks
 from keyedflow.plans.ingest import PARSED_LINES_REFERENCE_SQL, PARSED_MESSAGES_REFERENCE_SQL, UNION_READINGS_REFERENCE_SQL
 from keyedflow.plans.ingest import union_file_and_topic_readings
+from keyedflow.plans.topic_monitor import TopicMonitor
 from keyedflow.session import new_scratch_path
 from keyedflow.sinks.upserts import append_counts
 from keyedflow.sources import parsing, reading_lines, readings, sensor_messages, sensor_temp_table
@@ -143,37 +144,15 @@ def reading_history_backfill(spark: SparkSession, folder: str, history: str | No
     return append_counts(counts, history or f"{root}/history", ["sensor_id", "event_s", "temperature"])
 
 
-def topic_monitoring_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def topic_monitoring_run(spark: SparkSession, folder: str, output: str | None = None, until: str | None = None) -> DataFrame:
     """Take both topics in, raise jump alerts, update the stored temperatures and report each id.
 
-    Writes Parquet tables below ``output``, a new folder: ``quarantine`` (invalid
-    messages), ``alerts`` (id, previous and current temperature) and ``status``,
-    whose ``id`` and ``temp`` are the stored table after the run.  The outputs
-    follow from the messages alone, so a run that was stopped is started again
-    with a new folder and gives the same ones.
+    Called again with the same ``output``, it goes on with the messages that
+    came since, and after a stop with those that the stopped run had taken.
     """
-    output = output or new_scratch_path(spark, "topic_monitoring")
-    messages = sensor_messages(spark, folder)
-    parsing.quarantined_messages(messages).write.parquet(f"{output}/quarantine")
-    order = ["_at", "topic", "topic_partition", "topic_offset"]
-    valid = usable(parsing.parse_topic_messages(messages).where("valid")).where(~F.abs("temperature").isin(float("inf")))
-    r = valid.select(F.col("sensor_id").alias("id"), F.unix_micros("msg_ts").alias("_at"), *order[1:], "temperature")
-    latest = F.struct(*order, "temperature")
-    scanned = keyed_scan(adaptive_blocks(r, ["id"], "_at"), ["id"], order, [Scan("_before", "max", latest, exclusive=True)], None)
-    scanned.select("id", *order, "temperature", F.col("_before.temperature").alias("previous")).write.parquet(f"{output}/readings")
-    taken = spark.read.parquet(f"{output}/readings")
-    jump = F.coalesce(F.abs(F.col("temperature") - F.col("previous")) > 10.0, F.lit(False))
-    taken.where(jump).select("id", "previous", F.col("temperature").alias("current")).write.parquet(f"{output}/alerts")
-    per_id = taken.groupBy("id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(F.col("temperature") > 30.0).alias("high"),
-        F.count_if(jump).alias("jumps"),
-        F.max(latest)["temperature"].alias("last"),
-    )
-    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("readings", "high", "jumps")]
-    status = per_id.join(sensor_temp_table(spark, folder), "id", "full").select("id", *counts, F.coalesce("last", "temp").alias("temp"))
-    status.write.parquet(f"{output}/status")
-    return spark.read.parquet(f"{output}/status")
+    monitor = TopicMonitor(spark, output or new_scratch_path(spark, "topic_monitoring"))
+    monitor.take(sensor_messages(spark, folder), sensor_temp_table(spark, folder), until)
+    return monitor.sensors()
 
 
 # Reference SQL (DuckDB dialect).
