@@ -1,18 +1,5 @@
 """Tables written once and read again, to cut lineage between steps."""
 
-from __future__ import annotations
+from keyedflow.session import stored
 
-from pyspark.sql import DataFrame
-
-from keyedflow.session import new_scratch_path
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the cluster's shared checkpoint folder and read it back.
-
-    Later steps then start from files that outlive any executor, and Spark
-    knows their true size when it decides whether a join side may be broadcast.
-    """
-    path = new_scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -119,21 +119,40 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert got == {i: 0 for i in range(1, 61)} | {i: 100 for i in range(200, 400)} | {500: 499}
 
 
-def test_repeats_equal_a_count_of_all_strings(spark, docs, nothing):
-    extra = spark.createDataFrame([(100, "ab" * 400), (101, TEXTS[7][5000:5600] + "é" * 300)], "doc_id long, text string")
+@pytest.mark.parametrize("keep_first", [False, True])
+@pytest.mark.parametrize("block_bytes", [repeats.BLOCK_BYTES, 500])  # the small one sends most hashes to digests
+def test_repeats_equal_a_count_of_all_strings(spark, docs, nothing, keep_first, block_bytes, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
+    extra = spark.createDataFrame([(100, "ab" * 400), (101, TEXTS[7][5000:5600] + "é" * 300), (102, "ab" * 400)], "doc_id long, text string")
     table = docs.select("doc_id", "text").union(extra)
     size, rows = 60, [(i, (t or "").encode()) for i, t in table.collect()]
     counts = Counter(d[j : j + size] for _, d in rows for j in range(len(d) - size + 1))
+    first = {}
+    for doc_id, data in sorted(set(rows), key=lambda r: (r[0] is not None, r[0])):
+        for j in range(len(data) - size + 1):
+            first.setdefault(data[j : j + size], (doc_id, j))
     expected = []
     for doc_id, data in rows:
         hit = np.zeros(len(data), dtype=bool)
         for j in range(len(data) - size + 1):
-            if counts[data[j : j + size]] > 1:
+            if first[data[j : j + size]] != (doc_id, j) if keep_first else counts[data[j : j + size]] > 1:
                 hit[j : j + size] = True
         runs = int((np.diff(np.r_[0, hit.astype(int)]) == 1).sum())
         expected.append((doc_id, np.frombuffer(data, np.uint8)[~hit].tobytes(), len(data), int(hit.sum()), runs))
-    assert Counter(tuple(map(lambda v: bytes(v) if isinstance(v, bytearray) else v, r)) for r in repeats.remove_repeats(table, size).collect()) == Counter(expected)
-    assert repeats.remove_repeats(nothing).count() == 0
+    found = repeats.remove_repeats(table, size, keep_first).collect()
+    assert Counter(tuple(map(lambda v: bytes(v) if isinstance(v, bytearray) else v, r)) for r in found) == Counter(expected)
+    assert repeats.remove_repeats(nothing, keep_first=keep_first).count() == 0
+
+
+@pytest.mark.parametrize("size", [5, 7, 20, 60])
+def test_previous_factors_equal_a_search(size):
+    rng = random.Random(size)
+    data = bytes(rng.choice(b"ab") for _ in range(150)) + b"a" * 80 + bytes(rng.choice(b"abc\x00") for _ in range(100))
+    data += data[20:130]
+    starts = [i for i in range(len(data) - size + 1) if i % 5]
+    common = lambda a, b: next((k for k in range(size) if data[a + k] != data[b + k]), size)
+    longest, _ = repeats.previous_factors(np.frombuffer(data, dtype=np.uint8), np.array(starts), size)
+    assert longest.tolist() == [max((common(i, j) for j in starts if j < i), default=0) for i in starts]
 
 
 def test_personal_data_and_revealing_terms(spark, nothing):
