@@ -99,12 +99,13 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return near
 
 
-def previous_factors(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def previous_factors(data: np.ndarray, starts: np.ndarray, size: int, whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Longest string from each start that also begins at an earlier one, in bytes, up to ``size``.
 
     ``starts`` must rise and leave ``size`` bytes after each.  In suffix order,
     the longest match among earlier starts is the nearest one before or after
-    that has a smaller position.  Also returns the ranks of the starts by ``size`` bytes.
+    that has a smaller position.  With ``whole``, lengths below ``size`` are given
+    as 0, which takes one comparison instead of ten.  Also returns the ranks of the starts by ``size`` bytes.
     """
     first, levels = prefix_ranks(data, size)
     ranks = levels[-1][1][starts]
@@ -113,6 +114,10 @@ def previous_factors(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[n
     longest = np.zeros(len(starts), dtype=np.int64)
     for near in (above, below):
         has = np.flatnonzero((near >= 0) & (near < len(order)))
+        if whole:
+            has = has[ranks[order[has]] == ranks[order[near[has]]]]
+            longest[order[has]] = size
+            continue
         one, other = starts[order[has]], starts[order[near[has]]]
         common = np.zeros(len(has), dtype=np.int64)
         for step, known in reversed(levels):
@@ -127,7 +132,7 @@ def previous_factors(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[n
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, size: int, keep_first: bool = False) -> np.ndarray:
     """Whether the ``size`` bytes from each start also begin at another one, or with ``keep_first`` at an earlier one."""
-    longest, ranks = previous_factors(data, starts, size)
+    longest, ranks = previous_factors(data, starts, size, whole=True)
     again = longest == size
     if not keep_first and len(ranks):
         shared = np.zeros(ranks.max() + 1, dtype=bool)

@@ -153,6 +153,8 @@ def test_previous_factors_equal_a_search(size):
     common = lambda a, b: next((k for k in range(size) if data[a + k] != data[b + k]), size)
     longest, _ = repeats.previous_factors(np.frombuffer(data, dtype=np.uint8), np.array(starts), size)
     assert longest.tolist() == [max((common(i, j) for j in starts if j < i), default=0) for i in starts]
+    whole, _ = repeats.previous_factors(np.frombuffer(data, dtype=np.uint8), np.array(starts), size, whole=True)
+    assert whole.tolist() == [n if n == size else 0 for n in longest]
 
 
 def test_personal_data_and_revealing_terms(spark, nothing):
