@@ -138,12 +138,6 @@ def _jump_alerts(readings: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def jump_alert_batches_query(readings: DataFrame, output: str, checkpoint: str, threshold: float = 10.0):
-    """Jump alerts in a folder per micro-batch; a restarted job may name another output."""
-    alerts = _jump_alerts(readings, threshold)
-    return alerts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda b, i: write_batch_folder(b, output, i))
-
-
 def jump_alert_query(readings: DataFrame, output: str, checkpoint: str, threshold: float = 10.0):
     """Jump alerts with the last temperature per sensor in keyed state."""
     return (
