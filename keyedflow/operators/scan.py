@@ -34,7 +34,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SEQ_BLOCK = 1 << 20
-DEFAULT_ROWS_PER_BLOCK = 1 << 20
+DEFAULT_ROWS_PER_BLOCK = 1 << 18
+
+#: Rows that one task sorts or groups, so that its memory doesn't grow with the table.
+ROWS_PER_TASK = 1 << 20
 
 #: Quantiles taken of a key's values to cut it into blocks.
 _QUANTILES = 255
@@ -67,6 +70,18 @@ def seq_blocks(order_col: str, block_size: int = DEFAULT_SEQ_BLOCK) -> Column:
     return F.expr(f"`{order_col}` div {int(block_size)}")
 
 
+def spread(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Deal ``df``, of about ``rows`` rows, by ``keys`` into tasks of about ``ROWS_PER_TASK``.
+
+    Spark deals every table into ``spark.sql.shuffle.partitions`` parts, whatever
+    its size.  Where these are enough, ``df`` is left as it is.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df
+    return df.repartition(tasks, *keys)
+
+
 def adaptive_blocks(
     df: DataFrame,
     keys: Sequence[str],
@@ -81,7 +96,8 @@ def adaptive_blocks(
     of more than one block are cut at quantiles of their own values; their
     summary has one row per such key, which adaptive execution broadcasts when
     small, and drops with the join where there is none.  Rows of equal value stay together, and no key has more
-    than ``_QUANTILES + 1`` blocks.
+    than ``_QUANTILES + 1`` blocks.  A large table is dealt into as many tasks as
+    its rows need, for which they are counted first.
     """
     large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kf_n")).where(F.col("_kf_n") > rows_per_block)
     quantiles = F.percentile_approx(order_col, [(i + 1) / (_QUANTILES + 1) for i in range(_QUANTILES)], F.lit(20 * _QUANTILES))
@@ -91,7 +107,8 @@ def adaptive_blocks(
     cuts = F.transform(F.sequence(F.lit(1), nblk - 1), lambda i: F.get("_kf_q", F.floor(i * (_QUANTILES + 1) / nblk).cast("int") - 1))
     stats = stats.select(*keys, F.array_distinct(cuts).alias("_kf_cuts"))
     below = F.when(F.col("_kf_cuts").isNull(), 0).otherwise(F.size(F.filter("_kf_cuts", lambda c: c < F.col(order_col))))
-    return df.join(stats, on=list(keys), how="left").withColumn(_BLK, below.cast("long")).drop("_kf_cuts")
+    blocked = df.join(stats, on=list(keys), how="left").withColumn(_BLK, below.cast("long")).drop("_kf_cuts")
+    return spread(blocked, [*keys, _BLK], df.count())
 
 
 def _combine(kind: str, before: Column, within: Column) -> Column:
