@@ -19,6 +19,7 @@ from keyedflow.operators.scan import (
     keyed_scan,
     keyed_tail,
     seq_blocks,
+    spread,
 )
 
 
@@ -73,8 +74,12 @@ def window_extremes(
     ``max_of`` and smallest ``min_of``, possibly from different rows."""
     slide = slide or size
     w = F.window(time_col, size, slide, offset) if offset else F.window(time_col, size, slide)
+    placed = df.select(*dict.fromkeys([key, max_of, min_of]), w.alias("w"))
+    if slide != size and not df.isStreaming:
+        # Short windows that overlap are more groups than there are rows, so each task must get fewer.
+        placed = spread(placed, [key, "w"], placed.count())
     return (
-        df.groupBy(F.col(key), w.alias("w"))
+        placed.groupBy(key, "w")
         .agg(F.max(max_of).alias(f"max_{max_of}"), F.min(min_of).alias(f"min_{min_of}"))
         .select(
             key,
