@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.operators.scan import spread
 from keyedflow.sources import readings
 
 
@@ -14,8 +15,10 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     and the last delivery of one reading, in seconds.
 
     Two aggregations with partial aggregation: per reading, then per sensor.
+    As few readings have copies, the first has nearly as many groups as rows.
     """
     r = readings(spark, folder).where(F.col("sensor_id").isNotNull())
+    r = spread(r.drop("seq"), ["sensor_id", "event_s"], r.count())
     per_reading = r.groupBy("sensor_id", "event_s", "temperature").agg(
         F.count(F.lit(1)).alias("_n"),
         ((F.unix_micros(F.max("arrival_ts")) - F.unix_micros(F.min("arrival_ts"))) / F.lit(1_000_000.0)).alias("_span"),
