@@ -93,21 +93,22 @@ def adaptive_blocks(
     For orders that are not a global counter (for example event time), a fixed
     width cannot bound the rows of a hot key, nor can equal slices of its range,
     since one far-off value would leave nearly all rows in one of them.  So keys
-    of more than one block are cut at quantiles of their own values; their
-    summary has one row per such key, which adaptive execution broadcasts when
-    small, and drops with the join where there is none.  Rows of equal value stay together, and no key has more
-    than ``_QUANTILES + 1`` blocks.  A large table is dealt into as many tasks as
-    its rows need, for which they are counted first.
+    of more than one block are cut at quantiles of their own values.  The cuts
+    are broadcast, as a join by key would bring a busy key's rows into one task;
+    there are fewer of them than one per ``rows_per_block`` rows of the table.
+    Rows of equal value stay together, and no key has more than ``_QUANTILES + 1``
+    blocks.  A large table is dealt into as many tasks as its rows need, for
+    which they are counted first.
     """
     large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kf_n")).where(F.col("_kf_n") > rows_per_block)
     quantiles = F.percentile_approx(order_col, [(i + 1) / (_QUANTILES + 1) for i in range(_QUANTILES)], F.lit(20 * _QUANTILES))
-    stats = df.select(*keys, order_col).join(large, on=list(keys)).groupBy(*keys).agg(F.max("_kf_n").alias("_kf_n"), quantiles.alias("_kf_q"))
+    stats = df.select(*keys, order_col).join(F.broadcast(large), on=list(keys)).groupBy(*keys).agg(F.max("_kf_n").alias("_kf_n"), quantiles.alias("_kf_q"))
     # Of the quantiles, as many as cuts are needed, evenly taken.
     nblk = F.least(F.ceil(F.col("_kf_n") / F.lit(rows_per_block)), F.lit(_QUANTILES + 1)).cast("int")
     cuts = F.transform(F.sequence(F.lit(1), nblk - 1), lambda i: F.get("_kf_q", F.floor(i * (_QUANTILES + 1) / nblk).cast("int") - 1))
     stats = stats.select(*keys, F.array_distinct(cuts).alias("_kf_cuts"))
     below = F.when(F.col("_kf_cuts").isNull(), 0).otherwise(F.size(F.filter("_kf_cuts", lambda c: c < F.col(order_col))))
-    blocked = df.join(stats, on=list(keys), how="left").withColumn(_BLK, below.cast("long")).drop("_kf_cuts")
+    blocked = df.join(F.broadcast(stats), on=list(keys), how="left").withColumn(_BLK, below.cast("long")).drop("_kf_cuts")
     return spread(blocked, [*keys, _BLK], df.count())
 
 

@@ -26,3 +26,23 @@ def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch, name):
     tasks = lambda df: "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
     assert tasks(many) and not tasks(few)
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
+def busy_and_quiet_keys(spark):
+    """300 rows, half of them of one key."""
+    number = F.col("id")
+    return spark.range(300).select(F.when(number % 2 == 0, "busy").otherwise(F.concat(F.lit("s"), number % 7)).alias("sensor_id"), (number * 7 % 500).alias("event_s"))
+
+
+def test_a_busy_key_is_cut_without_bringing_its_rows_together(spark):
+    rows, threshold = busy_and_quiet_keys(spark), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a table too large to broadcast
+    try:
+        blocked = scan.adaptive_blocks(rows, ["sensor_id"], "event_s", rows_per_block=40)
+        plan = blocked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        blocks = blocked.where("sensor_id = 'busy'").groupBy("_kf_blk").count().collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(blocks) == 4 and max(b["count"] for b in blocks) <= 40
