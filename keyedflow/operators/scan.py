@@ -124,6 +124,17 @@ def _combine(kind: str, before: Column, within: Column) -> Column:
     )
 
 
+def block_groups(df: DataFrame, keys: Sequence[str], specs: Sequence[Scan], rows: int) -> DataFrame:
+    """One row per ``keys`` with the aggregates ``specs``, of about ``rows`` rows with blocks from ``adaptive_blocks``.
+
+    Each block is summed up where it lies, so that a group may span any number
+    of them; what is left can still be nearly as many rows as before, and is dealt
+    into tasks accordingly.
+    """
+    parts = df.groupBy(*keys, _BLK).agg(*[_AGG[s.kind](s.expr).alias(s.name) for s in specs])
+    return spread(parts, keys, rows).groupBy(*keys).agg(*[_AGG[s.kind](s.name).alias(s.name) for s in specs])
+
+
 def _with_block(df: DataFrame, block: Column | None) -> DataFrame:
     if block is None:
         if _BLK not in df.columns:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.scalars import utc_day
 from keyedflow.operators.rolling import usable
-from keyedflow.operators.scan import Scan, adaptive_blocks, keyed_scan, seq_blocks
+from keyedflow.operators.scan import Scan, adaptive_blocks, block_groups, keyed_scan, seq_blocks
 from keyedflow.plans.ingest import PARSED_LINES_REFERENCE_SQL, PARSED_MESSAGES_REFERENCE_SQL, UNION_READINGS_REFERENCE_SQL
 from keyedflow.plans.ingest import union_file_and_topic_readings
 from keyedflow.plans.topic_monitor import TopicMonitor
@@ -57,15 +57,15 @@ def overheating_episodes(spark: SparkSession, folder: str, limit: float = 30.0)
     place = F.struct("event_s", "seq")
     since = Scan("_cool", "max", F.when(~hot, place), exclusive=True)
     marked = keyed_scan(adaptive_blocks(r, ["sensor_id"], "event_s"), ["sensor_id"], ["event_s", "seq"], [since], None)
+    figures = [
+        Scan("_first", "min", F.when(hot, place)),
+        Scan("end_s", "max", F.when(hot, F.col("event_s"))),
+        Scan("readings", "sum", hot.cast("long")),
+        Scan("peak", "max", F.when(hot, F.col("temperature"))),
+        Scan("recovered_s", "min", F.when(~hot, F.col("event_s"))),
+    ]
     return (
-        marked.groupBy("sensor_id", "_cool")
-        .agg(
-            F.min(F.when(hot, place)).alias("_first"),
-            F.max(F.when(hot, F.col("event_s"))).alias("end_s"),
-            F.count_if(hot).alias("readings"),
-            F.max(F.when(hot, F.col("temperature"))).alias("peak"),
-            F.min(F.when(~hot, F.col("event_s"))).alias("recovered_s"),
-        )
+        block_groups(marked, ["sensor_id", "_cool"], figures, r.count())
         .where("readings > 0")
         .select("sensor_id", F.col("_first.seq").alias("first_seq"), F.col("_first.event_s").alias("start_s"), "end_s", "readings", "peak", "recovered_s")
     )
