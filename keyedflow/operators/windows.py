@@ -16,6 +16,7 @@ from keyedflow.operators.scan import (
     DEFAULT_SEQ_BLOCK,
     Scan,
     adaptive_blocks,
+    block_groups,
     keyed_scan,
     keyed_tail,
     seq_blocks,
@@ -158,12 +159,13 @@ def session_stats(
     )
     sess = keyed_scan(starts, [key], [time_s, order], [Scan("_session", "max", F.col("_start"))], None)
     v = valid_value(value)
-    return sess.groupBy(key, "_session").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.max(time_s).alias("_last"),
-        F.min(v).alias(f"min_{value}"),
-        F.max(v).alias(f"max_{value}"),
-    ).select(
+    figures = [
+        Scan("cnt", "sum", F.lit(1)),
+        Scan("_last", "max", F.col(time_s)),
+        Scan(f"min_{value}", "min", v),
+        Scan(f"max_{value}", "max", v),
+    ]
+    return block_groups(sess, [key, "_session"], figures, df.count()).select(
         key,
         F.timestamp_seconds(F.col("_session")).alias("session_start"),
         F.timestamp_seconds(F.col("_last") + F.lit(gap_s)).alias("session_end"),
