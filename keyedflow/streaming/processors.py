@@ -74,8 +74,9 @@ class SensorDigestProcessor(StatefulProcessor):
       no newer reading moves it before the watermark passes, it emits a
       ``silence`` row.
 
-    Every batch of input emits one ``digest`` row per key.  ``event_timers``
-    is off for batch runs, where there is no watermark.
+    Every batch of input emits one ``digest`` row per key.  Its rows are taken
+    piece by piece, as they come, so a busy key's never lie in memory together.
+    ``event_timers`` is off for batch runs, where there is no watermark.
     """
 
     def __init__(self, n: int = 3, silence_s: int = 60, event_timers: bool = True):
@@ -95,19 +96,25 @@ class SensorDigestProcessor(StatefulProcessor):
         )
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows)
-        if pdf.empty:
-            return
         cnt, last, due = self.stats.get() if self.stats.exists() else (0, None, None)
         recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
-        temps = pdf["temperature"].astype(float)
-        cnt += len(pdf)
-        last = float(temps.iloc[-1])
-        recent = (recent + temps.iloc[-self.n:].tolist())[-self.n:]
-        days = pd.to_datetime(pdf["event_s"], unit="s", utc=True).dt.strftime("%Y-%m-%d")
-        for day, temp in temps.groupby(days.values).last().items():
+        newest = by_day = max_event = None
+        for piece in rows:
+            if piece.empty:
+                continue
+            cnt += len(piece)
+            latest = int(piece["event_s"].max())
+            max_event = latest if max_event is None else max(max_event, latest)
+            piece = piece[["seq", "event_s"]].assign(t=piece["temperature"].astype(float))
+            newest = pd.concat([newest, piece]).sort_values("seq", kind="stable").tail(max(self.n, 1))
+            days = piece.assign(day=piece["event_s"] // 86_400, known=piece["t"].notna())
+            by_day = pd.concat([by_day, days]).sort_values(["known", "seq"], kind="stable").drop_duplicates("day", keep="last")
+        if newest is None:
+            return
+        last = float(newest["t"].iloc[-1])
+        recent = (recent + newest["t"].tolist())[-self.n:]
+        for day, temp in zip(pd.to_datetime(by_day["event_s"], unit="s", utc=True).dt.strftime("%Y-%m-%d"), by_day["t"]):
             self.by_day.updateValue((day,), (float(temp),))
-        max_event = int(pdf["event_s"].max())
         if self.event_timers:
             new_due = (max_event + self.silence_s) * 1000
             if due is None or new_due > due:
